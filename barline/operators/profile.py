@@ -149,11 +149,17 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.when(F.col("min") != 0, F.col("max") / F.col("min")).alias("max_min_ratio"))
 
 
+def is_missing(df: DataFrame, c: str) -> F.Column:
+    """Null, or NaN for floating-point columns."""
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return F.col(c).isNull() | F.isnan(F.col(c))
+    return F.col(c).isNull()
+
+
 def null_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Missing count and percent (half-up to 2 decimals) per column that has any."""
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[
-        F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
-        for c in cols])
+        F.count_if(is_missing(df, c)).alias(c) for c in cols])
     long = counts.unpivot(["_rows"], list(cols), "column_name", "null_count")
     return long.where(F.col("null_count") > 0).select(
         "column_name", F.col("null_count").cast("long").alias("null_count"),
@@ -204,8 +210,7 @@ def missing_map(df: DataFrame, cols: Sequence[str], n: int = 500, seed: int = 42
     picked = df.withColumn("_h", row_hash(seed, "missing_map", key)).orderBy("_h", key).limit(n)
     numbered = picked.withColumn("position",
                                  (F.row_number().over(Window.orderBy(key)) - 1).cast("int"))
-    flags = numbered.select(key, "position", *[
-        (F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c) for c in cols])
+    flags = numbered.select(key, "position", *[is_missing(df, c).alias(c) for c in cols])
     return flags.unpivot([key, "position"], list(cols), "column_name", "is_null")
 
 
