@@ -123,10 +123,10 @@ _RV = """
 LOOKBACK_WINDOWS_SQL = with_bars(_RV + """
 , win AS (
   SELECT instrument_id, trade_date, r AS target,
-         list([r, v]) OVER w60 AS window, count(r) OVER w60 AS full_rows
+         list([r, v]) OVER w60 AS "window", count(r) OVER w60 AS full_rows
   FROM rv WINDOW w60 AS (PARTITION BY instrument_id ORDER BY trade_date
                          ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
-SELECT instrument_id, trade_date, target, window FROM win WHERE full_rows = 60
+SELECT instrument_id, trade_date, target, "window" FROM win WHERE full_rows = 60
 """)
 
 

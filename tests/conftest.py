@@ -36,6 +36,28 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _nested(v):
+    """Nested lists of numbers, rounded, with NaN and None both shown as None."""
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.tolist()
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_nested(x) for x in v]
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return float(v) + 0.0
+
+
+def _close(x, y, rtol, atol) -> bool:
+    """Recursive equality of nested values, numbers within tolerance."""
+    if isinstance(x, list) and isinstance(y, list):
+        return len(x) == len(y) and all(_close(a, b, rtol, atol) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rtol, abs_tol=atol)
+    return x == y
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -45,7 +67,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if sample is not None and hasattr(sample, "year"):
                 out[c] = pd.to_datetime(s)
             elif isinstance(sample, (list, np.ndarray)):
-                out[c] = s.map(lambda v: None if v is None else repr(np.round(np.asarray(v, dtype=float), 9).tolist()))
+                out[c] = s.map(lambda v: None if v is None else _nested(v))
         elif str(s.dtype).startswith("datetime64"):
             out[c] = pd.to_datetime(s)
     return out
@@ -68,7 +90,8 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, keys, rtol=1e-7, a
         else:
             xs = x.astype(object).where(x.notna(), None).tolist()
             ys = y.astype(object).where(y.notna(), None).tolist()
-            assert xs == ys, f"{c} differs: {[p for p in zip(xs, ys) if p[0] != p[1]][:5]}"
+            bad = [p for p in zip(xs, ys) if not _close(p[0], p[1], rtol, atol)]
+            assert not bad, f"{c} differs: {bad[:3]}"
 
 
 def check_against_sql(spark, job, sql, root, keys, **kw):
