@@ -167,37 +167,63 @@ def null_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .cast("double").alias("null_pct"))
 
 
+def _pair_moments(d: int):
+    """Per-partition pairwise-complete moment sums of ``d`` shifted columns."""
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            m = (~np.isnan(x)).astype(float)
+            xz = np.where(m > 0, x, 0.0)
+            part = np.stack([m.T @ m, xz.T @ m, (xz * xz).T @ m, xz.T @ xz])
+            acc = part if acc is None else acc + part
+        if acc is None:
+            return
+        a, b = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
+        yield pd.DataFrame({"a": a.ravel(), "b": b.ravel(), "n": acc[0].ravel(),
+                            "sa": acc[1].ravel(), "saa": acc[2].ravel(),
+                            "sab": acc[3].ravel()})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    One aggregate computes the pair moments for the upper triangle; the lower triangle and
-    the diagonal are filled by symmetry, so the table is exactly symmetric.
+    Each task reduces its rows to four d-by-d matrices of pair moments (counts, sums, sums of
+    squares and cross products over rows where both columns are present) with NumPy; a
+    ``groupBy`` of d-squared tiny rows merges them. Columns are first shifted by their
+    minimum, found in a cheap pre-pass, which keeps the sums well conditioned and makes a
+    constant column exactly zero. Undefined correlations (fewer than two rows, or a constant
+    side) are null; the diagonal is 1 where defined.
     """
+    d = len(cols)
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    exprs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            key = f"{i}_{cols.index(b)}"
-            exprs += [F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"c_{key}"),
-                      F.count_if(both).alias(f"n_{key}"),
-                      F.var_samp(F.when(both, F.col(a))).alias(f"va_{key}"),
-                      F.var_samp(F.when(both, F.col(b))).alias(f"vb_{key}")]
-            pairs.append((a, b, key))
-    wide = clean.agg(*exprs)
-    rows = []
-    for a, b, key in pairs:
-        defined = ((F.col(f"n_{key}") >= 2) & (F.col(f"va_{key}") > 0) & (F.col(f"vb_{key}") > 0))
-        value = F.when(defined, F.lit(1.0) if a == b else F.col(f"c_{key}"))
-        entry = F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                         value.alias("corr"), F.col(f"n_{key}").cast("long").alias("n_pairs"))
-        rows.append(entry)
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"),
-                                 value.alias("corr"),
-                                 F.col(f"n_{key}").cast("long").alias("n_pairs")))
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    mins = clean.agg(*[F.min(c).alias(c) for c in cols]).first()
+    shifted = clean.select(*[(F.col(c) - F.lit(float(mins[c]) if mins[c] is not None else 0.0))
+                             .alias(c) for c in cols])
+    schema = "a int, b int, n double, sa double, saa double, sab double"
+    ship_package(df.sparkSession)
+    parts = shifted.mapInPandas(_pair_moments(d), schema)
+    sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sab")])
+    # The b-side sums of pair (a, b) are the a-side sums of pair (b, a).
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"),
+                        F.col("sa").alias("sb"), F.col("saa").alias("sbb"))
+    both = sums.join(other, ["a", "b"])
+    n = F.col("n")
+    var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
+    var_b = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    tiny = F.lit(1e-12)
+    defined = ((n >= 2) & (var_a > tiny * n * F.col("saa")) & (var_b > tiny * n * F.col("sbb")))
+    corr = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return both.select(
+        F.element_at(names, F.col("a") + 1).alias("feature_a"),
+        F.element_at(names, F.col("b") + 1).alias("feature_b"),
+        F.when(defined, corr).alias("corr"), n.cast("long").alias("n_pairs"))
 
 
 def missing_map(df: DataFrame, cols: Sequence[str], n: int = 500, seed: int = 42,
