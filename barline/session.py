@@ -31,20 +31,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so written tables and
-    checkpoints survive the loss of any executor. Only when it is unset (a local session) is a
-    fresh folder made and registered.
+    checkpoints survive the loss of any executor. Only when it is unset (a local session) is
+    a fresh folder made, once per application. The reliable-checkpoint folder of the
+    SparkContext is registered under the root the first time.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="barline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId,
+                                       tempfile.mkdtemp(prefix="barline-ckpt-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,6 +1,5 @@
 import math
 import os
-import tempfile
 
 import duckdb
 import numpy as np
@@ -21,8 +20,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="barline-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barline-test-ckpt-"))
     yield session
     session.stop()
 
