@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import classify, impute, resample
+from barline.operators import classify, impute, resample, synthetic
 from barline.sources.tables import LABELLED_FEATURES, read_table
 
 LABEL = "target_class"
@@ -181,3 +181,28 @@ def random_oversample(spark: SparkSession, root: str) -> DataFrame:
 def random_undersample(spark: SparkSession, root: str) -> DataFrame:
     """A seeded subset of each class as large as the smallest class."""
     return resample.random_undersample(_labelled(spark, root).select("row_id", LABEL), seed=42)
+
+
+def _complete(spark: SparkSession, root: str) -> DataFrame:
+    return synthetic.complete_rows(_labelled(spark, root), LABELLED_FEATURES, LABEL)
+
+
+def smote(spark: SparkSession, root: str) -> DataFrame:
+    """SMOTE over the complete feature rows: every class grown to the largest."""
+    return synthetic.smote(_complete(spark, root), k=5, seed=42)
+
+
+def adasyn(spark: SparkSession, root: str) -> DataFrame:
+    """ADASYN over the complete feature rows: harder rows get more synthetic neighbours."""
+    return synthetic.adasyn(_complete(spark, root), k=5, seed=42)
+
+
+def smote_enn(spark: SparkSession, root: str) -> DataFrame:
+    """SMOTE followed by edited-nearest-neighbour cleaning (three neighbours)."""
+    return synthetic.smote_enn(_complete(spark, root), k=5, enn_k=3, seed=42)
+
+
+def impute_knn(spark: SparkSession, root: str) -> DataFrame:
+    """Missing features filled from the five nearest rows that have them (all rows donate)."""
+    df = _labelled(spark, root).select(*OUTPUT_COLUMNS)
+    return impute.impute_knn(df, LABELLED_FEATURES, k=5)
