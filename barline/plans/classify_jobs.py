@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import classify, impute, resample, synthetic
+from barline.operators import classify, impute, mice, resample, synthetic
 from barline.sources.tables import LABELLED_FEATURES, read_table
 
 LABEL = "target_class"
@@ -206,3 +206,9 @@ def impute_knn(spark: SparkSession, root: str) -> DataFrame:
     """Missing features filled from the five nearest rows that have them (all rows donate)."""
     df = _labelled(spark, root).select(*OUTPUT_COLUMNS)
     return impute.impute_knn(df, LABELLED_FEATURES, k=5)
+
+
+def impute_mice(spark: SparkSession, root: str) -> DataFrame:
+    """Chained-equation (Bayesian ridge) imputation fitted on all rows, up to ten rounds."""
+    df = _labelled(spark, root).select(*OUTPUT_COLUMNS)
+    return mice.impute_mice(df, LABELLED_FEATURES, max_iter=10, tol=1e-3)

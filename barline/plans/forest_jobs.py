@@ -15,7 +15,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import classify, forest, impute, resample, synthetic
+from barline.operators import classify, forest, impute, mice, resample, synthetic
 from barline.session import checkpoint_root, table_path
 from barline.sources.tables import LABELLED_FEATURES, read_table
 
@@ -73,7 +73,7 @@ def random_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     return forest.predict(RandomForestClassificationModel.load(path), test)
 
 
-def _score_strategies(spark: SparkSession, root: str, workers: int = 4) -> list[dict]:
+def _score_strategies(spark: SparkSession, root: str, workers: int = 3) -> list[dict]:
     """Fit one forest per strategy; the fits are independent and run as concurrent jobs."""
     train, test = prepared_split(spark, root)
 
@@ -118,3 +118,103 @@ def leaderboard(comparison: DataFrame, baseline: str = "none", name_col: str = "
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Best and worst imbalance strategy and the best one's lift over no rebalancing."""
     return leaderboard(strategy_comparison(spark, root))
+
+
+IMPUTERS = ["mean", "median", "knn", "mice"]
+
+
+def _impute(name: str, df: DataFrame, train_ids: DataFrame) -> DataFrame:
+    if name == "mean":
+        return impute.impute_mean(df, LABELLED_FEATURES, train_ids=train_ids)
+    if name == "median":
+        return impute.impute_median(df, LABELLED_FEATURES, train_ids=train_ids)
+    if name == "knn":
+        return impute.impute_knn(df, LABELLED_FEATURES, k=5, train_ids=train_ids)
+    if name == "mice":
+        return mice.impute_mice(df, LABELLED_FEATURES, train_ids=train_ids)
+    raise ValueError(f"unknown imputer {name!r}")
+
+
+def imputer_comparison(spark: SparkSession, root: str, workers: int = 2) -> DataFrame:
+    """Mask 5 % of eight columns, impute with each method fitted on training rows, and score
+    reconstruction error on masked test cells and a balanced 200-tree forest's macro F1."""
+    original = read_table(spark, root, "labelled_days").select("row_id", *LABELLED_FEATURES, LABEL)
+    masked = impute.inject_mcar(original, impute.MCAR_COLUMNS, rate=0.05, seed=SEED)
+    checkpoint_root(spark)
+    masked = masked.checkpoint(eager=True)
+    split = classify.stratified_split(original, test_size=0.2, seed=SEED).checkpoint(eager=True)
+    train_ids = split.where(F.col("split") == "train").select("row_id")
+    test_ids = split.where(F.col("split") == "test").select("row_id")
+    truth = original.select("row_id", *[F.col(c).alias(f"_t_{c}") for c in impute.MCAR_COLUMNS])
+    was_masked = masked.select("row_id", *[F.col(c).isNull().alias(f"_m_{c}")
+                                           for c in impute.MCAR_COLUMNS])
+
+    def score(name: str) -> tuple:
+        filled = _impute(name, masked, train_ids).checkpoint(eager=True)
+        cells = (filled.join(test_ids, "row_id", "left_semi").join(truth, "row_id")
+                 .join(was_masked, "row_id"))
+        errs = [F.when(F.col(f"_m_{c}") & F.col(f"_t_{c}").isNotNull(),
+                       F.abs(F.col(c) - F.col(f"_t_{c}"))) for c in impute.MCAR_COLUMNS]
+        long = cells.select(F.explode(F.array(*errs)).alias("e"))
+        mae = long.agg(F.avg("e")).first()[0]
+        rows = forest.with_feature_array(filled, LABELLED_FEATURES).select("row_id", LABEL, "features")
+        train = forest.balanced_weights(rows.join(train_ids, "row_id", "left_semi"))
+        model = forest.fit_forest(train, n_trees=200, seed=SEED, weight_col="weight")
+        f1 = forest.f1_scores(forest.predict(model, rows.join(test_ids, "row_id", "left_semi")))
+        return name, mae, f1["macro_f1"]
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(score, IMPUTERS))
+    ranked = sorted(results, key=lambda r: (-r[2], r[1] if r[1] is not None else float("inf")))
+    rank = {r[0]: i + 1 for i, r in enumerate(ranked)}
+    data = [(n, m, f, rank[n]) for n, m, f in results]
+    return spark.createDataFrame(data, "imputer string, mae double, macro_f1 double, rank int")
+
+
+GRID = [(trees, depth, weight) for trees in (200, 400) for depth in (None, 20)
+        for weight in ("none", "balanced")]
+
+
+def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFrame:
+    """Five-fold grid search of the forest with SMOTE-ENN inside each training fold, then a
+    refit of the best setting on all training rows (saved) and its test macro F1."""
+    train, test = prepared_split(spark, root)
+    folds = classify.stratified_kfold(train.select("row_id", LABEL), k=5, seed=SEED)
+    train_f = train.join(folds.select("row_id", "fold"), "row_id").checkpoint(eager=True)
+    resampled = {}
+    for f in range(5):
+        part = train_f.where(F.col("fold") != f).select("row_id", LABEL, "features")
+        resampled[f] = synthetic.smote_enn(part, k=5, enn_k=3, seed=SEED).checkpoint(eager=True)
+
+    def fit(rows: DataFrame, trees: int, depth: int | None, weight: str):
+        if weight == "balanced":
+            rows = forest.balanced_weights(rows)
+        return forest.fit_forest(rows, n_trees=trees, max_depth=depth, seed=SEED,
+                                 weight_col="weight" if weight == "balanced" else None)
+
+    def cv(task: tuple) -> tuple:
+        (trees, depth, weight), f = task
+        model = fit(resampled[f], trees, depth, weight)
+        held = train_f.where(F.col("fold") == f).select("row_id", LABEL, "features")
+        return (trees, depth, weight), f, forest.f1_scores(forest.predict(model, held))["macro_f1"]
+
+    tasks = [(g, f) for g in GRID for f in range(5)]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        scores = list(pool.map(cv, tasks))
+    summary = []
+    for i, g in enumerate(GRID):
+        vals = [s for key, _, s in scores if key == g]
+        mean = sum(vals) / len(vals)
+        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        summary.append((g, mean, std, i))
+    order = sorted(summary, key=lambda r: (-r[1], r[2], r[3]))
+    best = order[0][0]
+    everything = synthetic.smote_enn(train, k=5, enn_k=3, seed=SEED)
+    model = fit(everything, *best)
+    model.write().overwrite().save(table_path(spark, f"tuned_forest_{_suffix(root)}"))
+    test_f1 = forest.f1_scores(forest.predict(model, test))["macro_f1"]
+    rank = {r[0]: i + 1 for i, r in enumerate(order)}
+    data = [(g[0], g[1], g[2], m, s, rank[g], test_f1) for g, m, s, _ in summary]
+    return spark.createDataFrame(data, "n_trees int, max_depth int, class_weight string, "
+                                       "mean_cv_macro_f1 double, std_cv_macro_f1 double, "
+                                       "rank int, test_macro_f1 double")

@@ -13,11 +13,15 @@ _SHIPPED_FLAG = "barline.package.shipped"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "barline") -> SparkSession:
-    """A session with AQE on, UTC time, Arrow transfer and no web UI."""
+                  app_name: str = "barline", driver_memory: str = "8g") -> SparkSession:
+    """A session with AQE on, UTC time, Arrow transfer and no web UI.
+
+    In local mode the driver JVM also runs every task, so it gets ``driver_memory``.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
