@@ -127,13 +127,17 @@ def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int
     fit_cols = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
     coef_cols = [c.split()[0] for c in COEF_SCHEMA.split(", ")]
 
+    def status_row(iid: int, status: str) -> pd.DataFrame:
+        row = pd.DataFrame([{"instrument_id": iid, "status": status}], columns=fit_cols)
+        row["trade_date"] = pd.Series([None], dtype="object")
+        return row
+
     def run(pdf: pd.DataFrame, want: str) -> pd.DataFrame:
         pdf, used, y, x, n_train = _prepare(pdf, regressors, holdout)
         iid = int(pdf["instrument_id"].iloc[0])
         if n_train < min_train:
             if want == "rows":
-                return pd.DataFrame([{"instrument_id": iid, "status": "too_short"}],
-                                    columns=fit_cols)
+                return status_row(iid, "too_short")
             return pd.DataFrame(columns=coef_cols)
         if order is None:
             best, _ = ts.order_search(y[:n_train], x[:n_train], max_order, max_order)
@@ -141,7 +145,7 @@ def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int
             best = ts.arimax_fit(y[:n_train], x[:n_train], order[0], order[1], order[2], True)
         if best is None:
             if want == "rows":
-                return pd.DataFrame([{"instrument_id": iid, "status": "failed"}], columns=fit_cols)
+                return status_row(iid, "failed")
             return pd.DataFrame(columns=coef_cols)
         if want == "coef":
             est = np.concatenate([best["beta"], best["phi"], best["theta"], [best["sigma2"]]])
