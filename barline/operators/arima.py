@@ -127,26 +127,34 @@ def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int
     fit_cols = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
     coef_cols = [c.split()[0] for c in COEF_SCHEMA.split(", ")]
 
-    def status_row(iid: int, status: str) -> pd.DataFrame:
-        row = pd.DataFrame([{"instrument_id": iid, "status": status}], columns=fit_cols)
-        row["trade_date"] = pd.Series([None], dtype="object")
-        return row
+    def status_row(pdf: pd.DataFrame, status: str) -> pd.DataFrame:
+        """One row on the series' last date naming why no model was fitted."""
+        row = {c: np.nan for c in fit_cols}
+        row.update(instrument_id=int(pdf["instrument_id"].iloc[0]),
+                   trade_date=pdf["trade_date"].iloc[-1], segment="none", status=status,
+                   with_intercept=None)
+        return pd.DataFrame([row], columns=fit_cols)
+
+    no_coefs = pd.DataFrame({"instrument_id": pd.Series(dtype="int64"),
+                             "parameter": pd.Series(dtype="object"),
+                             **{c: pd.Series(dtype="float64") for c in coef_cols[2:-1]},
+                             "significant": pd.Series(dtype="bool")})
 
     def run(pdf: pd.DataFrame, want: str) -> pd.DataFrame:
         pdf, used, y, x, n_train = _prepare(pdf, regressors, holdout)
         iid = int(pdf["instrument_id"].iloc[0])
         if n_train < min_train:
             if want == "rows":
-                return status_row(iid, "too_short")
-            return pd.DataFrame(columns=coef_cols)
+                return status_row(pdf, "too_short")
+            return no_coefs
         if order is None:
             best, _ = ts.order_search(y[:n_train], x[:n_train], max_order, max_order)
         else:
             best = ts.arimax_fit(y[:n_train], x[:n_train], order[0], order[1], order[2], True)
         if best is None:
             if want == "rows":
-                return status_row(iid, "failed")
-            return pd.DataFrame(columns=coef_cols)
+                return status_row(pdf, "failed")
+            return no_coefs
         if want == "coef":
             est = np.concatenate([best["beta"], best["phi"], best["theta"], [best["sigma2"]]])
             se = np.concatenate([best["se_beta"], best["se_arma"], [best["se_sigma2"]]])
