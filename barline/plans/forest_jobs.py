@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +68,8 @@ def random_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     train, test = prepared_split(spark, root)
     model = forest.fit_forest(train, n_trees=300, seed=SEED)
     path = table_path(spark, f"random_forest_{_suffix(root)}")
-    model.write().overwrite().save(path)
-    return forest.predict(RandomForestClassificationModel.load(path), test)
+    model.save(path)
+    return forest.predict(forest.Forest.load(path, len(model.models)), test)
 
 
 def _score_strategies(spark: SparkSession, root: str, workers: int = 3) -> list[dict]:
@@ -211,7 +210,7 @@ def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFr
     best = order[0][0]
     everything = synthetic.smote_enn(train, k=5, enn_k=3, seed=SEED)
     model = fit(everything, *best)
-    model.write().overwrite().save(table_path(spark, f"tuned_forest_{_suffix(root)}"))
+    model.save(table_path(spark, f"tuned_forest_{_suffix(root)}"))
     test_f1 = forest.f1_scores(forest.predict(model, test))["macro_f1"]
     rank = {r[0]: i + 1 for i, r in enumerate(order)}
     data = [(g[0], g[1], g[2], m, s, rank[g], test_f1) for g, m, s, _ in summary]
