@@ -1,0 +1,114 @@
+"""Walk-forward backtest: refit per fold, stack a prediction ledger, trade it with costs.
+
+Folds are cut on the shared trading calendar (distinct dates, a bounded table): train 2000
+dates, validation 252, test 252, sliding by 252. Cutting on dates rather than per-series row
+numbers keeps the pooled model from training on one series' future while testing another.
+Per fold:
+
+* the linear model is least squares of each instrument's return on its lagged regressors,
+  fitted on the fold's train and validation dates (a grouped Gram-matrix fit per instrument
+  and fold);
+* the window model is one gradient-boosted tree model over all instruments, fed the previous
+  ``lookback`` returns, with the stopping round chosen on the validation dates.
+
+The resulting ledger ``(instrument_id, model, fold_id, target_date, forecast, actual)`` goes
+through the same strategy operators as a stored forecast ledger.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barline.operators.joins import small_side
+from barline.operators.returns import ordered
+from barline.operators.window_model import stopping_round
+from barline.session import ship_package
+
+
+def calendar_folds(spark, dates: list, train: int = 2000, validation: int = 252,
+                   test: int = 252, step: int = 252) -> DataFrame:
+    """``(trade_date, fold_id, segment)`` for every date in every fold that contains it."""
+    rows = []
+    f, start = 1, 0
+    while start + train + validation + test <= len(dates):
+        for i in range(start, start + train + validation + test):
+            seg = "train" if i < start + train else (
+                "validation" if i < start + train + validation else "test")
+            rows.append((dates[i], f, seg))
+        f += 1
+        start += step
+    return spark.createDataFrame(rows, "trade_date date, fold_id int, segment string")
+
+
+LINEAR_SCHEMA = "instrument_id long, fold_id int, target_date date, forecast double"
+
+
+def linear_fold_forecasts(design: DataFrame, folds: DataFrame, regressors: Sequence[str]
+                          ) -> DataFrame:
+    """Least squares per instrument and fold on train + validation dates; test forecasts."""
+    ship_package(design.sparkSession)
+    rows = design.join(small_side(folds), "trade_date")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = [c for c in regressors if pdf[c].notna().all()]
+        fit = pdf[pdf["segment"] != "test"]
+        test = pdf[pdf["segment"] == "test"]
+        if len(fit) <= len(cols) + 1 or test.empty:
+            return pd.DataFrame({"instrument_id": pd.Series(dtype="int64"),
+                                 "fold_id": pd.Series(dtype="int32"),
+                                 "target_date": pd.Series(dtype="object"),
+                                 "forecast": pd.Series(dtype="float64")})
+        x = np.column_stack([np.ones(len(fit)), fit[cols].to_numpy(float)])
+        b = np.linalg.lstsq(x, fit["target"].to_numpy(float), rcond=None)[0]
+        xt = np.column_stack([np.ones(len(test)), test[cols].to_numpy(float)])
+        return pd.DataFrame({"instrument_id": test["instrument_id"].to_numpy(),
+                             "fold_id": test["fold_id"].to_numpy(),
+                             "target_date": test["trade_date"].to_numpy(),
+                             "forecast": xt @ b})
+
+    return (rows.select("instrument_id", "fold_id", "segment", "trade_date", "target", *regressors)
+            .groupBy("instrument_id", "fold_id").applyInPandas(run, LINEAR_SCHEMA))
+
+
+def return_windows(returns: DataFrame, lookback: int = 20) -> DataFrame:
+    """Each row's return with the previous ``lookback`` returns (full windows only)."""
+    lags = [F.lag("log_return", k).over(ordered()).alias(f"r_{k}") for k in range(1, lookback + 1)]
+    out = returns.select("instrument_id", "trade_date", "log_return", *lags)
+    return out.na.drop(subset=["log_return"] + [f"r_{k}" for k in range(1, lookback + 1)])
+
+
+def window_fold_forecasts(windows: DataFrame, folds: DataFrame, fold_ids: Sequence[int],
+                          lookback: int = 20, max_rounds: int = 30, patience: int = 8,
+                          seed: int = 7) -> DataFrame:
+    """One pooled boosted-tree model per fold; forecasts for the fold's test dates."""
+    cols = [f"r_{k}" for k in range(1, lookback + 1)]
+    data = VectorAssembler(inputCols=cols, outputCol="_x").transform(
+        windows.join(small_side(folds), "trade_date"))
+    outputs = []
+    for f in fold_ids:
+        part = data.where(F.col("fold_id") == f)
+        train = part.where(F.col("segment") == "train")
+        valid = part.where(F.col("segment") == "validation")
+
+        def gbt(rounds: int) -> GBTRegressor:
+            return GBTRegressor(featuresCol="_x", labelCol="log_return", maxIter=rounds,
+                                maxDepth=3, stepSize=0.05, seed=seed, subsamplingRate=1.0)
+
+        full = gbt(max_rounds).fit(train)
+        chosen = stopping_round(list(full.evaluateEachIteration(valid, "squared")), patience)
+        model = gbt(chosen).fit(train)
+        scored = model.transform(part.where(F.col("segment") == "test"))
+        outputs.append(scored.select("instrument_id", "fold_id",
+                                     F.col("trade_date").alias("target_date"),
+                                     F.col("prediction").alias("forecast")))
+    out = outputs[0]
+    for o in outputs[1:]:
+        out = out.unionByName(o)
+    return out

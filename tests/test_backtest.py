@@ -1,0 +1,25 @@
+import datetime as dt
+
+from barline.operators import backtest
+from barline.operators.window_model import stopping_round
+
+
+def test_calendar_folds_slide_without_overlap_inside_a_fold(spark):
+    dates = [dt.date(2000, 1, 1) + dt.timedelta(days=i) for i in range(3100)]
+    folds = backtest.calendar_folds(spark, dates).toPandas()
+    assert sorted(folds["fold_id"].unique()) == [1, 2, 3]
+    for f, grp in folds.groupby("fold_id"):
+        sizes = grp["segment"].value_counts()
+        assert (sizes["train"], sizes["validation"], sizes["test"]) == (2000, 252, 252)
+        assert grp["trade_date"].is_unique
+        train_end = grp[grp["segment"] == "train"]["trade_date"].max()
+        assert grp[grp["segment"] == "test"]["trade_date"].min() > train_end
+    first = folds[folds["fold_id"] == 1]["trade_date"].min()
+    second = folds[folds["fold_id"] == 2]["trade_date"].min()
+    assert (second - first).days == 252
+
+
+def test_stopping_round_uses_patience():
+    losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 3.6, 3.05, 2.0]
+    assert stopping_round(losses, patience=8) == 3
+    assert stopping_round(losses, patience=9) == 11
