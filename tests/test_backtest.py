@@ -21,5 +21,6 @@ def test_calendar_folds_slide_without_overlap_inside_a_fold(spark):
 
 def test_stopping_round_uses_patience():
     losses = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4, 3.6, 3.05, 2.0]
-    assert stopping_round(losses, patience=8) == 3
-    assert stopping_round(losses, patience=9) == 11
+    # Seven rounds without gain follow round 3; the improvement at round 11 needs patience 8.
+    assert stopping_round(losses, patience=7) == 3
+    assert stopping_round(losses, patience=8) == 11
