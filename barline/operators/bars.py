@@ -36,7 +36,8 @@ def nan_to_null(col: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def latest_versions(bars: DataFrame, colocate: bool = True) -> DataFrame:
+def latest_versions(bars: DataFrame, colocate: bool = True,
+                    columns: list[str] | None = None) -> DataFrame:
     """One row per ``bar_id``: the delivery with the highest revision, then latest arrival.
 
     Exact re-deliveries tie on the ordering key and are identical, so either copy is the
@@ -45,6 +46,9 @@ def latest_versions(bars: DataFrame, colocate: bool = True) -> DataFrame:
     hashed on ``instrument_id``, which the grouping then reuses, so per-instrument windows
     downstream need no further shuffle.
     """
+    if columns is not None:
+        keep = ["bar_id", "instrument_id", "revision", "received_at"]
+        bars = bars.select(*keep, *[c for c in columns if c not in keep])
     cols = [c for c in bars.columns if c not in ("instrument_id", "bar_id")]
     source = bars.repartition("instrument_id") if colocate else bars
     newest = F.max_by(F.struct(*cols), F.struct("revision", "received_at")).alias("v")
@@ -61,9 +65,15 @@ def valid_series(latest: DataFrame) -> DataFrame:
     return latest.where((F.col("close") > 0) & in_valid_span())
 
 
-def bar_series(bars: DataFrame) -> DataFrame:
-    """The modelling series: newest version per bar, positive close, valid date."""
-    return valid_series(latest_versions(bars))
+def bar_series(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The modelling series: newest version per bar, positive close, valid date.
+
+    ``columns`` limits the carried bar columns (``trade_date`` and ``close`` always), so the
+    Parquet scan reads only those; the newest-version aggregate would otherwise keep all.
+    """
+    if columns is not None:
+        columns = ["trade_date", "close", *[c for c in columns if c not in ("trade_date", "close")]]
+    return valid_series(latest_versions(bars, columns=columns))
 
 
 def newest_in_span(bars: DataFrame) -> DataFrame:

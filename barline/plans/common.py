@@ -34,8 +34,13 @@ def with_bars(body: str) -> str:
     return "WITH RECURSIVE " + LATEST_BARS_CTE + body
 
 
-def series(spark: SparkSession, root: str) -> DataFrame:
-    return bar_ops.bar_series(read_table(spark, root, "bars"))
+def series(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean modelling series; ``columns`` prunes what the scan reads."""
+    return bar_ops.bar_series(read_table(spark, root, "bars"), columns)
+
+
+# Columns a close-only job needs from the bars.
+CLOSE_ONLY: list[str] = []
 
 
 def rows_in_span(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from barline.operators import bars as bar_ops
 from barline.operators import profile
 from barline.operators import returns as ret_ops
-from barline.plans.common import series, with_bars
+from barline.plans.common import CLOSE_ONLY, series, with_bars
 from barline.sources.tables import LABELLED_FEATURES, read_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
-    return ret_ops.log_returns(series(spark, root))
+    return ret_ops.log_returns(series(spark, root, CLOSE_ONLY))
 
 
 def change_frequency(spark: SparkSession, root: str) -> DataFrame:

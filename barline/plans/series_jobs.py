@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barline.operators import indicators, returns
-from barline.plans.common import rows_in_span, series, with_bars
+from barline.plans.common import CLOSE_ONLY, rows_in_span, series, with_bars
 
 
 def log_returns(spark: SparkSession, root: str) -> DataFrame:
     """Daily log return of close per instrument over its valid trading rows."""
-    return returns.log_returns(series(spark, root))
+    return returns.log_returns(series(spark, root, CLOSE_ONLY))
 
 
 LOG_RETURNS_SQL = with_bars("""
@@ -24,7 +24,7 @@ SELECT instrument_id, trade_date, close, log_return FROM returns
 
 def rebase_100(spark: SparkSession, root: str) -> DataFrame:
     """Each instrument's close rebased to 100 on its first valid row."""
-    return returns.rebase_100(series(spark, root))
+    return returns.rebase_100(series(spark, root, CLOSE_ONLY))
 
 
 REBASE_100_SQL = with_bars("""
@@ -79,7 +79,7 @@ FROM padded
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Lagged log returns (1, 2, 3, 5 rows) and the lagged close change."""
-    return returns.lag_features(series(spark, root))
+    return returns.lag_features(series(spark, root, CLOSE_ONLY))
 
 
 LAG_FEATURES_SQL = with_bars("""
@@ -99,7 +99,7 @@ WINDOW w AS (PARTITION BY instrument_id ORDER BY trade_date)
 
 def top_k_moves(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten largest absolute daily log returns per instrument."""
-    return returns.top_k_moves(returns.log_returns(series(spark, root)), k)
+    return returns.top_k_moves(returns.log_returns(series(spark, root, CLOSE_ONLY)), k)
 
 
 TOP_K_MOVES_SQL = with_bars("""
@@ -114,7 +114,7 @@ WHERE rank <= 10
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-row bands of close with population std, and the close's z-score in them."""
-    return indicators.bollinger_bands(series(spark, root))
+    return indicators.bollinger_bands(series(spark, root, CLOSE_ONLY))
 
 
 BOLLINGER_BANDS_SQL = with_bars("""
@@ -136,7 +136,7 @@ FROM w
 
 def bollinger_width(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-row bands of close with sample std and their relative width."""
-    return indicators.bollinger_width(series(spark, root))
+    return indicators.bollinger_width(series(spark, root, CLOSE_ONLY))
 
 
 BOLLINGER_WIDTH_SQL = with_bars("""
@@ -157,7 +157,7 @@ FROM w
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Sample std of log returns over 5 and 20 rows, not annualised."""
-    return indicators.rolling_volatility(series(spark, root))
+    return indicators.rolling_volatility(series(spark, root, CLOSE_ONLY))
 
 
 ROLLING_VOLATILITY_SQL = with_bars("""
@@ -206,7 +206,7 @@ SELECT instrument_id, trade_date, y AS ewma FROM rec
 
 def rsi_14(spark: SparkSession, root: str) -> DataFrame:
     """Wilder RSI over 14 rows, null while the average loss is zero."""
-    return indicators.rsi(series(spark, root), window=14)
+    return indicators.rsi(series(spark, root, CLOSE_ONLY), window=14)
 
 
 RSI_14_SQL = with_bars("""
@@ -232,7 +232,7 @@ FROM d LEFT JOIN rec ON d.instrument_id = rec.instrument_id AND d.i = rec.i
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
     """MACD line, signal and histogram from 12, 26 and 9 row exponential averages."""
-    return indicators.macd(series(spark, root))
+    return indicators.macd(series(spark, root, CLOSE_ONLY))
 
 
 MACD_SQL = with_bars("""
@@ -259,7 +259,7 @@ FROM rec
 
 def garch_variance_filter(spark: SparkSession, root: str) -> DataFrame:
     """GARCH(1,1) variance recursion with fixed parameters over every instrument's returns."""
-    return indicators.garch_variance_filter(series(spark, root))
+    return indicators.garch_variance_filter(series(spark, root, CLOSE_ONLY))
 
 
 GARCH_VARIANCE_FILTER_SQL = with_bars("""
