@@ -82,7 +82,7 @@ def _score_strategies(spark: SparkSession, root: str, workers: int = 3) -> list[
         scores = forest.f1_scores(forest.predict(model, test))
         return {"strategy": name, **{k: round(v, 4) for k, v in scores.items()}}
 
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=forest.fit_slots(spark, workers)) as pool:
         return list(pool.map(score, STRATEGIES))
 
 
@@ -162,7 +162,7 @@ def imputer_comparison(spark: SparkSession, root: str, workers: int = 2) -> Data
         f1 = forest.f1_scores(forest.predict(model, rows.join(test_ids, "row_id", "left_semi")))
         return name, mae, f1["macro_f1"]
 
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=forest.fit_slots(spark, workers)) as pool:
         results = list(pool.map(score, IMPUTERS))
     ranked = sorted(results, key=lambda r: (-r[2], r[1] if r[1] is not None else float("inf")))
     rank = {r[0]: i + 1 for i, r in enumerate(ranked)}
@@ -198,7 +198,7 @@ def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFr
         return (trees, depth, weight), f, forest.f1_scores(forest.predict(model, held))["macro_f1"]
 
     tasks = [(g, f) for g in GRID for f in range(5)]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=forest.fit_slots(spark, workers)) as pool:
         scores = list(pool.map(cv, tasks))
     summary = []
     for i, g in enumerate(GRID):

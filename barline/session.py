@@ -65,7 +65,7 @@ def table_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``barline`` importable on Python workers, once per session.
 
-    Grouped pandas functions are pickled by reference to this package, so each worker needs
+    Grouped pandas functions are pickled by their module path in this package, so each worker needs
     it even when the application was started from another directory.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
