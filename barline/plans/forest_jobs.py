@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import classify, forest, impute, mice, resample, synthetic
+from barline.operators import classify, explain, forest, impute, mice, resample, synthetic
 from barline.session import checkpoint_root, table_path
 from barline.sources.tables import LABELLED_FEATURES, read_table
 
@@ -217,3 +217,23 @@ def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFr
     return spark.createDataFrame(data, "n_trees int, max_depth int, class_weight string, "
                                        "mean_cv_macro_f1 double, std_cv_macro_f1 double, "
                                        "rank int, test_macro_f1 double")
+
+
+def shap_explanation(spark: SparkSession, root: str) -> DataFrame:
+    """Tree SHAP per test row, feature and class for a balanced 200-tree forest, with the base
+    value and mean-absolute importance ranks (within each class and overall)."""
+    train, test = prepared_split(spark, root)
+    model = forest.fit_forest(forest.balanced_weights(train), n_trees=200, seed=SEED,
+                              weight_col="weight")
+    path = table_path(spark, f"shap_forest_{_suffix(root)}")
+    model.save(path)
+    nodes = [spark.read.parquet(f"{path}/part_{i}/data").toPandas()
+             for i in range(len(model.models))]
+    shap, base = explain.tree_shap(test, nodes, LABELLED_FEATURES)
+    checkpoint_root(spark)
+    shap = shap.checkpoint(eager=True)
+    ranks = explain.importance(shap).select("feature", "class", "class_rank", "overall_rank")
+    base_col = F.element_at(F.array(*[F.lit(float(b)) for b in base]), F.col("class") + 1)
+    return shap.join(F.broadcast(ranks), ["feature", "class"]).select(
+        "row_id", "feature", "class", "shap_value", base_col.alias("base_value"),
+        "class_rank", "overall_rank")
