@@ -42,6 +42,16 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+_LETTERS: list[np.ndarray] = []
+
+
+def letter_table() -> np.ndarray:
+    """Per code point, whether it is a letter; built once per process."""
+    if not _LETTERS:
+        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
+    return _LETTERS[0]
+
+
 class WordHashes(dict):
     """Word (bytes) to its 64-bit hash, computed on first use."""
 

@@ -23,6 +23,17 @@ def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5
 
 
+def lattice_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned without fold 1."""
+    from barline.llm.lattice import score_documents
+
+    docs = documents(spark, root).select("doc_id", "text", (_fold() != 1).alias("learn"))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return score_documents(docs, model).select(
+        "doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned without fold 0."""
     from barline.llm.language import identify_languages, learn_languages
@@ -50,6 +61,40 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(documents(spark, root))
 
 
+def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How well fingerprints recognise a text whose last quarter was replaced.
+
+    The replacement is the beginning of the next document by ``doc_id``.
+    """
+    from barline.llm.fingerprints import add_fingerprint, compare_edited, with_next_document
+
+    raw = documents(spark, root)
+    docs = raw.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = min(20_000, 1 + raw.count() // 8_000)
+    docs = with_next_document(add_fingerprint(docs), raw.select("doc_id"), ranges,
+                              ["text", "fingerprint"])
+    n_chars = F.length("text").cast("long")
+    tail = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - tail), F.left("next_text", tail))
+    docs = docs.withColumn("n_chars", n_chars).withColumn("edited", edited).drop("next_text")
+    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
+    return compare_edited(docs).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited",
+        "near_next", "shared_prefix")
+
+
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by listed rules, else by rules mined from the listed verdicts."""
+    from barline.llm.url_rules import judge_urls
+
+    pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+    return judge_urls(pages, URL_RULES)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every token of every document in training sequences of 2,048 tokens."""
     from barline.llm.packing import pack_documents
@@ -57,6 +102,16 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(documents(spark, root), _tokenizer())
 
 
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements and failed rules of every document, and the verdict of the newest policy."""
+    from barline.llm.quality import passes, rule_ledger
+
+    ledger = rule_ledger(documents(spark, root))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", (~passes(1)).alias("base_failed"),
+                         passes(2).alias("kept"), "failed")
+
+
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files, read them back and sum up each document."""
     import uuid

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barline.llm.common import map_batches
+from barline.llm.common import letter_table, map_batches
 
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
@@ -25,19 +25,10 @@ UNDETERMINED = "und"
 FULL_EVIDENCE = 60
 AMBIGUOUS_BELOW = 0.6
 _PIECE = 1 << 18
-_LETTER: list[np.ndarray] = []
-
-
-def _letters() -> np.ndarray:
-    """Per code point, whether it is a letter; built once per process."""
-    if not _LETTER:
-        _LETTER.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
-    return _LETTER[0]
-
 
 def trigrams(text: str | None) -> Iterator[np.ndarray]:
     """Buckets of the trigrams around every letter, in pieces; anything else counts as a space."""
-    letters = _letters()
+    letters = letter_table()
     text = (text or "").lower()
     for at in range(0, len(text), _PIECE):
         part = text[max(0, at - 1):at + _PIECE + 1]
