@@ -12,14 +12,11 @@ then tell how much text the documents share, wherever it stands.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barline.llm.common import map_batches, mixed
 
@@ -60,26 +57,31 @@ class PrefixHashes:
         np.cumsum(terms, out=self.sums[1:])
         self.sums = _mod(self.sums)
 
-    def spans(self, start: np.ndarray, length: np.ndarray | int, scale: int) -> np.ndarray:
-        """Hashes of spans, comparable between texts that use the same ``scale``.
+    def spans(self, length: int, scale: int) -> np.ndarray:
+        """Hashes of all spans of one length, in order of their start.
 
-        ``scale`` is at least the length of every text compared.
+        They compare between texts that use the same ``scale``, which no text may exceed.
         """
-        start = np.asarray(start, np.int64)
-        end = start + length
-        raw = _mod(self.sums[end] + PRIME - self.sums[start])
-        # A character at j has weight base**(n-1-j); raising all spans by base**(scale-n+start)
-        # gives a span's first character the same weight in every text.
-        return _mod(_mod(raw * self.power_of(scale - self.n)) * self.power_of(start))
-
-    def power_of(self, exponent) -> np.ndarray:
-        if np.max(exponent, initial=0) >= len(self.power):
-            self.power = powers(int(np.max(exponent)))
-        return self.power[exponent]
+        n = self.n - length + 1
+        raw = _mod(self.sums[length:] + PRIME - self.sums[:n])
+        # A character at j has weight base**(n-1-j); this gives a span's first character the same
+        # weight in every text.
+        return _mod(raw * self._power(scale)[scale - self.n:][:n])
+
+    def span(self, start: int, length: int, scale: int) -> int:
+        """The hash of one span."""
+        raw = int(self.sums[start + length]) - int(self.sums[start])
+        return raw * int(self._power(scale)[scale - self.n + start]) % int(PRIME)
+
+    def _power(self, exponent: int) -> np.ndarray:
+        if exponent >= len(self.power):
+            self.power = powers(exponent)
+        return self.power
 
     def equal(self, i: int, other: PrefixHashes, j: int, length: int) -> bool:
+        """Whether two spans are equal; wrong once in two billion times for unequal ones."""
         scale = max(self.n, other.n)
-        return bool(self.spans([i], length, scale)[0] == other.spans([j], length, scale)[0])
+        return self.span(i, length, scale) == other.span(j, length, scale)
 
     def common_extension(self, i: int, other: PrefixHashes, j: int) -> int:
         """Length of the longest equal run from ``i`` here and ``j`` in the other text."""
@@ -107,8 +109,7 @@ def fingerprint(text: str | None) -> str:
             break
         hashes = PrefixHashes(piece, _powers())
         width = min(SPAN_CHARS, len(piece))
-        start = np.arange(len(piece) - width + 1)
-        found = mixed(hashes.spans(start, width, _SCALE) + np.uint64(width)) >> np.uint64(32)
+        found = mixed(hashes.spans(width, _SCALE) + np.uint64(width)) >> np.uint64(32)
         if len(found) > 4 * SAMPLE:
             low = np.unique(found[found <= np.partition(found, 2 * SAMPLE)[2 * SAMPLE]])
             # Repeated spans can leave too few distinct values among the smallest.
@@ -141,7 +142,10 @@ def likeness(a: str, b: str) -> float:
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``docs`` with the fingerprint of a text column."""
+    """``docs`` with the fingerprint of a text column, in place of any column of that name.
+
+    Null texts have the fingerprint of the empty text. Every row stays.
+    """
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(**{name: [fingerprint(x) for x in batch[text]]})
@@ -149,57 +153,3 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     docs = docs.drop(name)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return map_batches(docs, add, f"{fields}, `{name}` string")
-
-
-def with_next_document(docs: DataFrame, ids: DataFrame, ranges: int,
-                       columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>`` of the document that follows by ``doc_id``.
-
-    The last document is followed by the first. Documents are dealt to ranges of ``doc_id``; the
-    first document of each range is also sent to the range before it, so texts move only once.
-    ``ids`` holds the same ``doc_id`` values and is read to choose the ranges.
-    """
-    cuts = ids.approxQuantile("doc_id", [k / (ranges + 1) for k in range(1, ranges + 1)],
-                              1 / (4 * ranges + 4))
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    rough = Bucketizer(splits=splits, inputCol="doc_id", outputCol="_range")
-    firsts = sorted(r[0] for r in rough.transform(ids.select(F.col("doc_id").cast("double")))
-                    .groupBy("_range").agg(F.min("doc_id")).collect())  # one row per range
-    if not firsts:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    place = Bucketizer(splits=[*firsts, math.inf] if len(firsts) > 1 else [-math.inf, 0, math.inf],
-                       inputCol="_id", outputCol="_range")
-    docs = place.transform(docs.withColumn("_id", F.col("doc_id").cast("double")))
-    if len(firsts) == 1:
-        docs = docs.withColumn("_range", F.lit(0.0))
-    first = F.element_at(F.array(*[F.lit(x) for x in firsts]), F.col("_range").cast("int") + 1)
-    own = F.struct(F.col("_range").alias("range"), F.lit(0).alias("is_next"))
-    ahead = F.struct(F.pmod(F.col("_range") - 1, F.lit(float(len(firsts)))).alias("range"),
-                     F.lit(1).alias("is_next"))
-    placed = docs.withColumn("_at", F.explode(
-        F.when(F.col("_id") == first, F.array(own, ahead)).otherwise(F.array(own))))
-    order = Window.partitionBy("_at.range").orderBy("_at.is_next", "doc_id")
-    following: list[Column] = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return placed.select("*", *following).where("_at.is_next = 0").drop("_at", "_id", "_range")
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """``docs(text, edited, fingerprint, next_fingerprint)`` with what fingerprints tell.
-
-    Adds ``edited_fingerprint``, ``near_edited``, ``near_next`` and ``shared_prefix``, the longest
-    common beginning of ``text`` and ``edited``. The texts themselves are left out.
-    """
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            edited = [fingerprint(x) for x in batch["edited"]]
-            own = batch["fingerprint"]
-            shared = [PrefixHashes(x, _powers()).common_extension(0, PrefixHashes(y, _powers()), 0)
-                      for x, y in zip(batch["text"], batch["edited"])]
-            yield batch.drop(columns=["text", "edited"]).assign(
-                edited_fingerprint=edited, near_edited=list(map(likeness, own, edited)),
-                near_next=list(map(likeness, own, batch["next_fingerprint"])), shared_prefix=shared)
-
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "edited")]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return map_batches(docs, add, fields + ", edited_fingerprint string, near_edited double, "
-                                           "near_next double, shared_prefix long")

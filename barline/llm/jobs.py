@@ -61,28 +61,6 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(documents(spark, root))
 
 
-def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """How well fingerprints recognise a text whose last quarter was replaced.
-
-    The replacement is the beginning of the next document by ``doc_id``.
-    """
-    from barline.llm.fingerprints import add_fingerprint, compare_edited, with_next_document
-
-    raw = documents(spark, root)
-    docs = raw.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = min(20_000, 1 + raw.count() // 8_000)
-    docs = with_next_document(add_fingerprint(docs), raw.select("doc_id"), ranges,
-                              ["text", "fingerprint"])
-    n_chars = F.length("text").cast("long")
-    tail = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - tail), F.left("next_text", tail))
-    docs = docs.withColumn("n_chars", n_chars).withColumn("edited", edited).drop("next_text")
-    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256))
-    return compare_edited(docs).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited",
-        "near_next", "shared_prefix")
-
-
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 

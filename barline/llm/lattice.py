@@ -22,7 +22,7 @@ from barline.llm.common import WordHashes, map_batches, stored, words_of
 
 START = "▁"  # marks the first piece of a word
 # Words whose values every task holds: the most frequent ones, 24 bytes each.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 LONGEST_PIECE = 16
 _SEED, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _SLOT_BITS = 21
@@ -197,8 +197,8 @@ def score_documents(docs: DataFrame, model_path: str) -> DataFrame:
                                 "log_p": np.logaddexp(own, math.log(below) + spelt) / math.log(10)})
 
     values = stored(map_batches(counts, value, "word_key long, n long, log_p double"), "word_values")
-    known = values.orderBy(F.desc("n"), "word_key").limit(KNOWN_WORDS).toPandas().sort_values(
-        "word_key")
+    known = values.orderBy(F.desc("n"), "word_key").limit(KNOWN_WORDS).toArrow()
+    known = known.to_pandas().sort_values("word_key")
     keys, ns, logs = (known[c].to_numpy() for c in ("word_key", "n", "log_p"))
     divisor = total + 0.5 * (distinct + 1)
     end_base = math.log10((ends + 0.5) / divisor)

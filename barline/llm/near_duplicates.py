@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 COORDINATES = 64
 MIN_COLLISIONS = 42
 # The most frequent postings, whose counts every task gets (16 bytes each).
-KNOWN_POSTINGS = 200_000
+KNOWN_POSTINGS = 150_000
 # Longest posting list, and most shingles of one group, that a single task compares.
 LIST_BLOCK = 8_192
 SHINGLE_BLOCK = 1_000_000
@@ -215,8 +215,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 
     frequent = (map_batches(chosen.select("signature"), _all_postings, "posting long")
                 .groupBy("posting").count().where("count > 1")
-                .orderBy(F.desc("count"), "posting").limit(KNOWN_POSTINGS).toPandas()
-                .sort_values("posting"))
+                .orderBy(F.desc("count"), "posting").limit(KNOWN_POSTINGS).toArrow()
+                .to_pandas().sort_values("posting"))
     post = _prefix_postings(frequent["posting"].to_numpy(np.int64),
                             frequent["count"].to_numpy(np.int64))
     postings = map_batches(chosen.select("id", "signature"), post,
