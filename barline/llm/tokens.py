@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Words in each of a worker's two memories: the current one, and the one filled before it.
-MEMORY_WORDS = 450_000
+MEMORY_WORDS = 900_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _loaded: dict[int, "TextEncoder"] = {}
 
@@ -50,8 +50,8 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for null or empty."""
         out: list[bytes] = []
-        for at in range(0, len(texts), 64):
-            out += self._encode_some([x or "" for x in texts[at:at + 64]])
+        for at in range(0, len(texts), 256):
+            out += self._encode_some([x or "" for x in texts[at:at + 256]])
         return out
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
