@@ -77,7 +77,7 @@ def linear_fold_forecasts(design: DataFrame, folds: DataFrame, regressors: Seque
             .groupBy("instrument_id", "fold_id").applyInPandas(run, LINEAR_SCHEMA))
 
 
-def return_windows(returns: DataFrame, lookback: int = 20) -> DataFrame:
+def return_windows(returns: DataFrame, lookback: int = 60) -> DataFrame:
     """Each row's return with the previous ``lookback`` returns (full windows only)."""
     lags = [F.lag("log_return", k).over(ordered()).alias(f"r_{k}") for k in range(1, lookback + 1)]
     out = returns.select("instrument_id", "trade_date", "log_return", *lags)
@@ -85,7 +85,7 @@ def return_windows(returns: DataFrame, lookback: int = 20) -> DataFrame:
 
 
 def window_fold_forecasts(windows: DataFrame, folds: DataFrame, fold_ids: Sequence[int],
-                          lookback: int = 20, max_rounds: int = 30, patience: int = 8,
+                          lookback: int = 60, max_rounds: int = 30, patience: int = 8,
                           seed: int = 7) -> DataFrame:
     """One pooled boosted-tree model per fold; forecasts for the fold's test dates."""
     cols = [f"r_{k}" for k in range(1, lookback + 1)]

@@ -209,6 +209,8 @@ def impute_knn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_mice(spark: SparkSession, root: str) -> DataFrame:
-    """Chained-equation (Bayesian ridge) imputation fitted on all rows, up to ten rounds."""
+    """Chained-equation (Bayesian ridge) imputation fitted on the stratified training rows, up to
+    ten rounds; every row is filled."""
     df = _labelled(spark, root).select(*OUTPUT_COLUMNS)
-    return mice.impute_mice(df, LABELLED_FEATURES, max_iter=10, tol=1e-3)
+    train = stratified_split(spark, root).where("split = 'train'").select("row_id")
+    return mice.impute_mice(df, LABELLED_FEATURES, train_ids=train, max_iter=10, tol=1e-3)

@@ -191,15 +191,23 @@ def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFr
         return forest.fit_forest(rows, n_trees=trees, max_depth=depth, seed=SEED,
                                  weight_col="weight" if weight == "balanced" else None)
 
-    def cv(task: tuple) -> tuple:
-        (trees, depth, weight), f = task
-        model = fit(resampled[f], trees, depth, weight)
-        held = train_f.where(F.col("fold") == f).select("row_id", LABEL, "features")
-        return (trees, depth, weight), f, forest.f1_scores(forest.predict(model, held))["macro_f1"]
+    most = max(trees for trees, _, _ in GRID)
 
-    tasks = [(g, f) for g in GRID for f in range(5)]
+    def cv(task: tuple) -> list[tuple]:
+        """Scores of all tree counts: the first trees of a forest are a smaller forest."""
+        (depth, weight), f = task
+        model = fit(resampled[f], most, depth, weight)
+        held = train_f.where(F.col("fold") == f).select("row_id", LABEL, "features")
+        out = []
+        for trees in sorted({g[0] for g in GRID}):
+            part = forest.Forest(model.models[:max(1, len(model.models) * trees // most)])
+            out.append(((trees, depth, weight), f,
+                        forest.f1_scores(forest.predict(part, held))["macro_f1"]))
+        return out
+
+    tasks = [(g, f) for g in sorted({g[1:] for g in GRID}, key=str) for f in range(5)]
     with ThreadPoolExecutor(max_workers=forest.fit_slots(spark, workers)) as pool:
-        scores = list(pool.map(cv, tasks))
+        scores = [x for found in pool.map(cv, tasks) for x in found]
     summary = []
     for i, g in enumerate(GRID):
         vals = [s for key, _, s in scores if key == g]

@@ -43,15 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so written tables and
-    checkpoints survive the loss of any executor. Only when it is unset (a local session) is
-    a fresh folder made, once per application. The reliable-checkpoint folder of the
+    checkpoints survive the loss of any executor. Only a session whose executors
+    run in the driver's process may leave it unset; then a folder is made once per application. The reliable-checkpoint folder of the
     SparkContext is registered under the root the first time.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = _LOCAL_ROOTS.setdefault(sc.applicationId,
-                                       tempfile.mkdtemp(prefix="barline-ckpt-"))
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="barline-ckpt-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
