@@ -18,7 +18,7 @@ from barline.session import checkpoint_root, ship_package
 # Java and SQL spelling of a word.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Entries that a worker's word cache may hold before it starts anew.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

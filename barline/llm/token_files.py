@@ -55,9 +55,11 @@ def _encode(shared, end_id: int):
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of = encoder(shared).encode
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "ids": [_narrow(x + end) for x in ids_of(list(batch["text"]))]})
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.iloc[at:at + 1000]
+                yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                    "ids": [_narrow(x + end) for x in ids_of(list(batch["text"]))]})
 
     return encode
 

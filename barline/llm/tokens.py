@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Words in each of a worker's two memories: the current one, and the one filled before it.
-MEMORY_WORDS = 900_000
+MEMORY_WORDS = 600_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _loaded: dict[int, "TextEncoder"] = {}
 
