@@ -32,10 +32,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
-    """``mapInPandas`` with this package shipped to the workers first."""
+# What a Python worker keeps from one task to the next.
+HELD: dict = {}
+
+
+def _forget_held() -> None:
+    HELD.clear()
+
+
+def map_batches(df: DataFrame, fn: Callable, schema: str, keep_held: bool = False) -> DataFrame:
+    """``mapInPandas`` with this package shipped to the workers first.
+
+    Workers serve one step after another. Unless ``keep_held`` is set, a task first frees what
+    earlier steps have left in its worker's memory.
+    """
+    def run(batches: Iterator) -> Iterator:
+        if not keep_held:
+            _forget_held()
+        yield from fn(batches)
+
     ship_package(df.sparkSession)
-    return df.mapInPandas(fn, schema)
+    return df.mapInPandas(run, schema)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:

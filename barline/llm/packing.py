@@ -101,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = stored(map_batches(texts.where("doc_id is not null"),
-                                _cut(shared, capacity, end_id), PIECES), "pieces")
+                                _cut(shared, capacity, end_id), PIECES, keep_held=True), "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     order = ["group", "doc_id", "start"]

@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     shared = share_tokenizer(spark, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     encoded = stored(map_batches(texts.where("doc_id is not null"), _encode(shared, end_id),
-                                 "doc_id long, ids binary"), "token_ids")
+                                 "doc_id long, ids binary", keep_held=True), "token_ids")
     counts = (map_batches(encoded.select("ids"), _count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id")
               .toPandas())

@@ -10,10 +10,11 @@ from array import array
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from barline.llm.common import HELD
+
 # Words in each of a worker's two memories: the current one, and the one filled before it.
 MEMORY_WORDS = 600_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_loaded: dict[int, "TextEncoder"] = {}
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -78,7 +79,7 @@ class TextEncoder:
 def encoder(shared: Broadcast) -> TextEncoder:
     """The worker's encoder for a shared tokenizer, built once per Python worker."""
     key = hash(shared.value)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = TextEncoder(shared.value)
-    return _loaded[key]
+    if key not in HELD:
+        HELD.clear()
+        HELD[key] = TextEncoder(shared.value)
+    return HELD[key]
