@@ -2,80 +2,64 @@
 
 A batch is the deliveries of one calendar day of ``received_at``. Merging keeps, per
 ``bar_id``, the version with the highest ``(revision, received_at)``; that rule is associative
-and idempotent, so applying a batch twice, or re-applying a batch whose commit record was lost
-in a crash, leaves the same target.
+and idempotent, so batches may be merged one at a time or several in one commit
+(``days_per_commit``), and a batch applied twice changes nothing.
 
 Layout under ``target``:
 
-* ``data/trade_month=YYYY-MM/`` - the target rows, partitioned by trade month. A delivery
-  corrects or completes a bar at most a few weeks after its trade date, so a batch touches
-  only a few partitions; a merge reads and rewrites just those (dynamic partition overwrite),
-  never the whole table.
-* ``commits/batch=YYYY-MM-DD/`` - one small record per committed batch, written after its
-  data. The last committed batch is the resume point.
+* ``data/<name>/`` - folders of merged rows. A folder is written once and never changed.
+* ``commits/`` - one record per commit: its last day and the folders that make up the table.
 
-Several consecutive daily batches may be merged in one commit (``days_per_commit``); because
-the merge is associative that equals applying them one at a time, and it bounds the number of
-jobs when replaying a long history.
+A commit writes a folder of its own rows only, so a day costs as much as its deliveries. Readers
+take the newest version over all folders of the last record. After ``MERGE_FOLDERS`` folders the
+next commit merges them into one. A run that stops before its record leaves a folder that no
+record names, and the next run starts from the record before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators.bars import latest_versions
-from barline.session import checkpoint_root
 
 TARGET_COLUMNS = ["bar_id", "instrument_id", "trade_date", "open", "high", "low", "close",
                   "volume", "revision", "received_at"]
+# Folders that make up the table before a commit merges them.
+MERGE_FOLDERS = 16
 
 
-def _batch_day() -> F.Column:
-    return F.to_date("received_at")
-
-
-def _month() -> F.Column:
-    return F.date_format("trade_date", "yyyy-MM")
+def _last_commit(spark: SparkSession, target: str) -> tuple[dt.date | None, list[str]]:
+    """The last committed day and the folders of the table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/commits")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None, []
+    records = spark.read.schema("last_batch date, folders array<string>").json(f"{target}/commits")
+    last = records.orderBy(F.desc("last_batch")).first()
+    return (last["last_batch"], last["folders"]) if last else (None, [])
 
 
 def last_committed(spark: SparkSession, target: str) -> dt.date | None:
     """The newest committed batch day, or None when nothing is committed yet."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/commits")
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    days = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
-    done = [d.split("=", 1)[1] for d in days if d.startswith("batch=")
-            and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                f"{target}/commits/{d}/_SUCCESS"))]
-    return max((dt.date.fromisoformat(d) for d in done), default=None)
-
-
-def merge_batch(spark: SparkSession, deliveries: DataFrame, target: str) -> None:
-    """Merge one or more days of deliveries into the target partitions they touch."""
-    batch = deliveries.select(*TARGET_COLUMNS).withColumn("trade_month", _month())
-    months = [r[0] for r in batch.select("trade_month").distinct().collect()]
-    data = f"{target}/data"
-    parts = []
-    for m in months:
-        path = f"{data}/trade_month={m}"
-        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(jpath):
-            parts.append(path)
-    current = batch.limit(0)
-    if parts:
-        current = (spark.read.option("basePath", data).parquet(*parts)
-                   .select(*TARGET_COLUMNS, "trade_month"))
-    merged = latest_versions(current.unionByName(batch).drop("trade_month"), colocate=False)
-    checkpoint_root(spark)
-    # Cut the lineage to the partitions being replaced before overwriting them.
-    merged = merged.select(*TARGET_COLUMNS).withColumn("trade_month", _month()).checkpoint(eager=True)
-    (merged.repartition("trade_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("trade_month").parquet(data))
+    return _last_commit(spark, target)[0]
+
+
+def _commit(spark: SparkSession, target: str, day: dt.date, folders: list[str]) -> None:
+    record = spark.createDataFrame([(day, folders)], "last_batch date, folders array<string>")
+    record.coalesce(1).write.mode("append").json(f"{target}/commits")
+
+
+def _newest(bars: DataFrame) -> DataFrame:
+    """One row per ``bar_id``, also where a correction names another instrument or date."""
+    rest = [c for c in TARGET_COLUMNS if c != "bar_id"]
+    newest = F.max_by(F.struct(*rest), F.struct("revision", "received_at")).alias("v")
+    return bars.groupBy("bar_id").agg(newest).select("bar_id", "v.*")
+
+
+def _read(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{target}/data/{x}" for x in folders]).select(*TARGET_COLUMNS)
 
 
 def upsert_bar_batches(spark: SparkSession, bars: DataFrame, target: str,
@@ -84,26 +68,40 @@ def upsert_bar_batches(spark: SparkSession, bars: DataFrame, target: str,
     """Apply every daily batch after the last committed one, in day order; return the target.
 
     ``stop_after_commits`` stops early (to exercise a restart); a later call resumes from the
-    commit log without loss or double application.
+    last record without loss or double application. Deliveries without ``received_at`` belong to
+    the first batch.
     """
-    staged = bars.withColumn("_day", _batch_day())
-    resume = last_committed(spark, target)
-    if resume is not None:
-        staged = staged.where(F.col("_day") > F.lit(resume))
-    days = [r[0] for r in staged.select("_day").distinct().orderBy("_day").collect()]
-    commits = 0
-    for i in range(0, len(days), days_per_commit):
-        chunk = days[i:i + days_per_commit]
-        lo, hi = chunk[0], chunk[-1]
-        merge_batch(spark, staged.where(F.col("_day").between(lo, hi)).drop("_day"), target)
-        record = spark.createDataFrame([(hi.isoformat(), len(chunk))],
-                                       "last_batch string, batches int")
-        record.coalesce(1).write.mode("overwrite").json(f"{target}/commits/batch={hi.isoformat()}")
-        commits += 1
-        if stop_after_commits is not None and commits >= stop_after_commits:
+    bars = bars.select(*TARGET_COLUMNS)
+    done, folders = _last_commit(spark, target)
+    if done is not None:
+        # A bound on the column itself, so that the scan can skip row groups.
+        bars = bars.where(F.col("received_at") >= F.lit(done + dt.timedelta(days=1)).cast("timestamp"))
+    found = bars.select(F.to_date("received_at").alias("day")).where("day is not null").distinct()
+    days = sorted(r["day"] for r in found.collect())
+    for n, at in enumerate(range(0, len(days), days_per_commit)):
+        if n == stop_after_commits:
             break
+        last = days[min(at + days_per_commit, len(days)) - 1]
+        end = F.lit(last + dt.timedelta(days=1)).cast("timestamp")
+        batch = bars.where(F.col("received_at") < end)
+        if at:
+            batch = batch.where(F.col("received_at") >= F.lit(days[at]).cast("timestamp"))
+        elif done is None:
+            batch = bars.where((F.col("received_at") < end) | F.col("received_at").isNull())
+        if len(folders) >= MERGE_FOLDERS:
+            batch, folders = batch.unionByName(_read(spark, target, folders)), []
+        name = uuid.uuid4().hex
+        _newest(batch).write.parquet(f"{target}/data/{name}")
+        folders = [*folders, name]
+        _commit(spark, target, last, folders)
     return read_target(spark, target)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/data").select(*TARGET_COLUMNS)
+    """The table as of the last commit; empty before the first."""
+    folders = _last_commit(spark, target)[1]
+    if not folders:
+        return spark.createDataFrame(
+            [], "bar_id long, instrument_id long, trade_date date, open double, high double, "
+                "low double, close double, volume double, revision int, received_at timestamp")
+    return _newest(_read(spark, target, folders)).select(*TARGET_COLUMNS)

@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from barline.operators.bars import latest_versions
 from barline.sources.tables import BARS_SCHEMA
@@ -44,12 +45,42 @@ def test_upsert_resumes_without_loss_or_double_apply(spark):
     cols = upsert.TARGET_COLUMNS
     want = _expected(spark, ROWS)
     pd.testing.assert_frame_equal(_as_sorted(got, cols), _as_sorted(want, cols))
-    # Re-applying a committed batch changes nothing.
-    upsert.merge_batch(spark, bars, target)
-    again = upsert.read_target(spark, target).toPandas()
+    # Running again with nothing new changes nothing.
+    again = upsert.upsert_bar_batches(spark, bars, target).toPandas()
     pd.testing.assert_frame_equal(_as_sorted(again, cols), _as_sorted(want, cols))
 
 
+def test_upsert_moves_a_bar_whose_trade_date_is_corrected(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGE_FOLDERS", 2)
+    rows = [*ROWS, (101, 10.6, 2, 40, 50), (102, 11.5, 2, 41, 70)]
+    target = tempfile.mkdtemp(prefix="upsert-test-")
+    got = upsert.upsert_bar_batches(spark, _deliveries(spark, rows), target,
+                                    days_per_commit=1).toPandas().set_index("bar_id")
+    assert sorted(got.index) == [101, 102, 103, 202]
+    assert got["trade_date"][101] == dt.date(2020, 1, 6) + dt.timedelta(days=50)
+    assert got["trade_date"][102] == dt.date(2020, 1, 6) + dt.timedelta(days=70)
+
+
+def test_upsert_survives_a_stop_between_data_and_record(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="upsert-test-")
+    bars = _deliveries(spark, ROWS)
+    upsert.upsert_bar_batches(spark, bars, target, days_per_commit=1, stop_after_commits=2)
+    before = upsert.read_target(spark, target).toPandas()
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.upsert_bar_batches(spark, bars, target, days_per_commit=1)
+    cols = upsert.TARGET_COLUMNS
+    after = upsert.read_target(spark, target).toPandas()
+    pd.testing.assert_frame_equal(_as_sorted(after, cols), _as_sorted(before, cols))
+    got = upsert.upsert_bar_batches(spark, bars, target).toPandas()
+    pd.testing.assert_frame_equal(_as_sorted(got, cols), _as_sorted(_expected(spark, ROWS), cols))
+
+
 def test_stream_restart_from_checkpoint(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     source, target, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
