@@ -193,24 +193,33 @@ def tuned_classifier(spark: SparkSession, root: str, workers: int = 3) -> DataFr
 
     most = max(trees for trees, _, _ in GRID)
 
+    depths = sorted({depth or forest.MAX_DEPTH for _, depth, _ in GRID}, reverse=True)
+
     def cv(task: tuple) -> list[tuple]:
-        """Scores of all tree counts: the first trees of a forest are a smaller forest."""
-        (depth, weight), f = task
-        model = fit(resampled[f], most, depth, weight)
+        """Scores of all tree counts and depths for one class weighting and fold.
+
+        The first trees of a forest are a smaller forest, and a forest that stays above a depth
+        limit is also the one grown under that limit.
+        """
+        weight, f = task
         held = train_f.where(F.col("fold") == f).select("row_id", LABEL, "features")
-        out = []
-        for trees in sorted({g[0] for g in GRID}):
-            part = forest.Forest(model.models[:max(1, len(model.models) * trees // most)])
-            out.append(((trees, depth, weight), f,
-                        forest.f1_scores(forest.predict(part, held))["macro_f1"]))
+        model, out = None, []
+        for depth in depths:
+            if model is None or model.depth() >= depth:
+                model = fit(resampled[f], most, depth, weight)
+                parts = {trees: forest.Forest(model.models[:max(1, len(model.models) * trees // most)])
+                         for trees in {g[0] for g in GRID}}
+                scores = {trees: forest.f1_scores(forest.predict(part, held))["macro_f1"]
+                          for trees, part in parts.items()}
+            out += [((trees, depth, weight), score) for trees, score in scores.items()]
         return out
 
-    tasks = [(g, f) for g in sorted({g[1:] for g in GRID}, key=str) for f in range(5)]
+    tasks = [(weight, f) for weight in sorted({g[2] for g in GRID}) for f in range(5)]
     with ThreadPoolExecutor(max_workers=forest.fit_slots(spark, workers)) as pool:
         scores = [x for found in pool.map(cv, tasks) for x in found]
     summary = []
     for i, g in enumerate(GRID):
-        vals = [s for key, _, s in scores if key == g]
+        vals = [s for key, s in scores if key == (g[0], g[1] or forest.MAX_DEPTH, g[2])]
         mean = sum(vals) / len(vals)
         std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
         summary.append((g, mean, std, i))
