@@ -61,10 +61,11 @@ def _cut(shared, capacity: int, end_id: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(shared).encode
-        for batch in batches:
+        for batch in (whole.iloc[at:at + 1000] for whole in batches
+                      for at in range(0, len(whole), 1000)):
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode([text])[0] + end
+            for doc, ids in zip(batch["doc_id"], encode(list(batch["text"]))):
+                ids += end
                 total = len(ids) // 4
                 rows += [(doc, at, min(capacity, total - at),
                           zlib.crc32(ids[4 * at:4 * (at + capacity)]), total)

@@ -234,3 +234,12 @@ def test_lattice_sums_all_segmentations(spark, docs, none):
     assert (scored["score"] < 0).all()
     assert lattice.score_documents(none.withColumn("learn", F.lit(True)), path).count() == 0
     assert json.loads(scored.set_index("doc_id").loc[[3]].to_json(orient="records"))[0]["n_tokens"] == 1
+
+
+def test_words_encoded_apart_give_the_tokenizers_ids():
+    encoder = tokens.TextEncoder(open(BYTE_BPE, encoding="utf-8").read())
+    rng = np.random.default_rng(3)
+    signs = list("abZé ß, .!'\n\t0ɏɐ×÷ªİ中\xa0\xad") + ["<|endoftext|>", " don't"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(3000)]  # made up
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
