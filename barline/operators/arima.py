@@ -1,226 +1,305 @@
-"""Regression with ARIMA errors for every instrument: order search, fit, coefficients, forecast.
+"""Regression with ARIMA errors for every instrument, estimated from sums of cross products.
 
-Each fit sees one series (bounded by its calendar) inside a grouped pandas function; the order
-search is distributed over ``(instrument, fold)`` groups so a long history with many walk-forward
-folds spreads over many tasks. Regressors are scaled with the training rows' mean and
-population std (0 becomes 1); the kernels are in :mod:`barline.functions.timeseries`.
+The target follows its regressors plus an error with autoregressive and moving-average terms.
+Estimation is a chain of linear regressions (Hannan and Rissanen's method):
+
+1. a Dickey-Fuller regression decides whether the series is differenced;
+2. the target on its regressors gives the errors;
+3. the errors on ten of their lags give the innovations;
+4. the target on regressors, lagged errors and lagged innovations gives all coefficients.
+
+Each regression needs only the sums of products of its columns, which tasks add up before the
+shuffle. The last sums hold every order, so all orders are compared by AIC over the same rows, and
+the choice does not depend on the unit of the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from barline.functions import timeseries as ts
-from barline.functions.distributions import chi2_sf, norm_cdf
-from barline.session import ship_package
+from barline.functions.distributions import norm_cdf
+from barline.session import checkpoint_root, ship_package
 
 Z95 = 1.959963984540054
+KEYS = ["instrument_id", "fold_id"]
+INNOVATION_LAGS = 10
+# Dickey-Fuller's 5% critical value with a constant.
+UNIT_ROOT_ABOVE = -2.86
+
+
+def _order() -> WindowSpec:
+    return Window.partitionBy(*KEYS).orderBy("trade_date")
+
+
+def _lags(column: str, n: int) -> Column:
+    return F.array(*[F.lag(column, k).over(_order()) for k in range(1, n + 1)])
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
+
 
+def solve(products: np.ndarray, used: Sequence[int]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients, their covariance over the error variance, and the squared error left.
 
-def _prepare(pdf: pd.DataFrame, regressors: Sequence[str], holdout: int):
-    pdf = pdf.sort_values("trade_date").reset_index(drop=True)
-    cols = [c for c in regressors if c in pdf and pdf[c].notna().all()]
-    y = pdf["target"].to_numpy(dtype=float)
-    x = pdf[cols].to_numpy(dtype=float) if cols else np.zeros((len(pdf), 0))
-    n_train = len(pdf) - holdout
-    mean = x[:n_train].mean(axis=0) if n_train > 0 and cols else np.zeros(len(cols))
-    std = x[:n_train].std(axis=0) if n_train > 0 and cols else np.ones(len(cols))
-    std = np.where(std == 0, 1.0, std)
-    return pdf, cols, y, (x - mean) / std, n_train
+    ``products`` are the cross products of all columns, the target last. Columns are scaled to
+    unit length first; of columns that depend on each other, the shortest solution is taken.
+    """
+    used = list(used)
+    if not used:
+        return np.zeros(0), np.zeros((0, 0)), float(products[-1, -1])
+    scale = np.sqrt(np.diag(products)[used])
+    inverse = np.linalg.pinv(products[np.ix_(used, used)] / np.outer(scale, scale), 1e-10, True)
+    coef = inverse @ (products[used, -1] / scale) / scale
+    return coef, inverse / np.outer(scale, scale), float(products[-1, -1] - coef @ products[used, -1])
 
 
-def _names(fit: dict, cols: Sequence[str]) -> list[str]:
-    names = (["intercept"] if fit["intercept"] else []) + list(cols)
-    return names + [f"ar.L{i + 1}" for i in range(fit["p"])] + \
-        [f"ma.L{j + 1}" for j in range(fit["q"])] + ["sigma2"]
+def from_products(rows: DataFrame, columns: Column, keys: Sequence[str], fit: Callable,
+                  schema: str) -> DataFrame:
+    """``fit(products, n)`` per group of training rows; it gives a dict of results, or None.
 
+    ``columns`` is an array of numbers, the target last. Rows with a null among them don't count.
+    """
+    keys = list(keys)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    own = ", ".join(f"{k} {kinds[k]}" for k in keys)
 
-ORDER_SCHEMA = ("instrument_id long, fold_id int, status string, n_train int, p int, d int, "
-                "q int, with_intercept boolean, aic double, n_fits int")
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for key, part in batch.groupby(keys, sort=False):
+                values = np.stack(part["z"])
+                parts.append((*key, len(values), (values.T @ values).ravel()))
+            yield pd.DataFrame(parts, columns=[*keys, "n", "products"])
+
+    def finish(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.stack(parts["products"]), axis=0)
+        found = fit(total.reshape(math.isqrt(len(total)), -1), int(parts["n"].sum()))
+        names = [x.split()[0] for x in schema.split(", ")]
+        return pd.DataFrame([(*key, *[found[x] for x in names])] if found else [],
+                            columns=[*keys, *names])
+
+    ship_package(rows.sparkSession)
+    complete = (rows.select(*keys, "is_train", columns.alias("z"))
+                .where("is_train and forall(z, v -> v is not null)").drop("is_train"))
+    return (complete.mapInPandas(add_up, f"{own}, n long, products array<double>")
+            .groupBy(*keys).applyInPandas(finish, f"{own}, {schema}"))
+
+
+def _plain_fit(products: np.ndarray, n: int) -> dict:
+    """Least squares on all columns that are not zero throughout."""
+    used = np.flatnonzero(np.diag(products)[:-1] > 0)
+    coef, spread, left = solve(products, used)
+    out, t = np.zeros(len(products) - 1), np.zeros(len(products) - 1)
+    out[used] = coef
+    error = np.sqrt(np.diag(spread) * max(left, 0) / max(1, n - len(used)))
+    t[used] = np.divide(coef, error, out=np.full(len(coef), -np.inf), where=error > 0)
+    return {"coef": out, "t": t}
+
+
+def _settled(coefs: np.ndarray) -> bool:
+    """Whether a recursion with these coefficients dies out."""
+    if not len(coefs):
+        return True
+    step = np.eye(len(coefs), k=-1)
+    step[0] = coefs
+    return bool(np.abs(np.linalg.eigvals(step)).max() < 0.999)
+
+
+MODEL = ("n_train long, p int, q int, with_intercept boolean, aic double, bic double, "
+         "log_likelihood double, sigma2 double, coef array<double>, std_error array<double>, "
+         "p_value array<double>, n_fits int")
+
+
+def best_order(n_regressors: int, max_order: int, min_rows: int) -> Callable:
+    """A fit for :func:`from_products` that tries every order and keeps the lowest AIC.
+
+    Columns are the constant, regressors, lagged errors, lagged innovations and the target.
+    Orders whose recursions don't die out are passed over; ties go to the lower order.
+    """
+    def fit(products: np.ndarray, n: int) -> dict | None:
+        if n < min_rows or products[-1, -1] <= 0:
+            return None
+        regressors = [i for i in range(1, 1 + n_regressors) if products[i, i] > 0]
+        ar, best, tried = 1 + n_regressors, None, 0
+        for p in range(max_order + 1):
+            for q in range(max_order + 1):
+                for constant in (True, False):
+                    used = ([0] * constant + regressors + list(range(ar, ar + p))
+                            + list(range(ar + max_order, ar + max_order + q)))
+                    coef, spread, left = solve(products, used)
+                    lagged = coef[len(coef) - p - q:]
+                    tried += 1
+                    if left <= 1e-12 * products[-1, -1]:
+                        return None
+                    if not (_settled(lagged[:p]) and _settled(-lagged[p:])):
+                        continue
+                    likelihood = -0.5 * n * (math.log(2 * math.pi * left / n) + 1)
+                    aic = 2 * (len(used) + 1) - 2 * likelihood
+                    if best is None or aic < best[0]:
+                        best = aic, p, q, constant, used, coef, spread, left / n, likelihood
+        if best is None:
+            return None
+        aic, p, q, constant, used, coef, spread, sigma2, likelihood = best
+        error = np.sqrt(np.clip(np.diag(spread), 0, None) * sigma2)
+        z = np.divide(coef, error, out=np.full(len(coef), np.inf), where=error > 0)
+        wide = np.full((3, len(products) - 1), np.nan)
+        wide[:, used] = coef, error, 2 * (1 - norm_cdf(np.abs(z)))
+        return {"n_train": n, "p": p, "q": q, "with_intercept": constant, "aic": aic,
+                "bic": aic + (len(used) + 1) * (math.log(n) - 2), "log_likelihood": likelihood,
+                "sigma2": sigma2, "coef": np.nan_to_num(wide[0]), "std_error": wide[1],
+                "p_value": wide[2], "n_fits": tried}
+
+    return fit
+
+
+def estimate(rows: DataFrame, regressors: Sequence[str], max_order: int = 5,
+             min_rows: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Fit ``rows(instrument_id, fold_id, trade_date, target, is_train, <regressors>)``.
+
+    Returns the rows with their errors ``u``, innovations ``e`` and columns ``z``, and one model per
+    group. Only rows with ``is_train`` are learned from. Null regressors count as 0. Groups with
+    fewer than ``min_rows`` complete training rows, and those without any error left, such as flat ones, get no model.
+    """
+    checkpoint_root(rows.sparkSession)
+    one, fit = F.array(F.lit(1.0)), "coef array<double>, t array<double>"
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in regressors])
+    rows = (rows.select(*KEYS, "trade_date", "target", "is_train",
+                        x.cast("array<double>").alias("x"))
+            .withColumn("before", F.lag("target").over(_order()))
+            .withColumn("change", F.col("target") - F.col("before")).checkpoint())
+    unit_root = from_products(rows, F.concat(one, F.array("before"), _lags("change", max_order),
+                                             F.array("change")), KEYS, _plain_fit, fit)
+    steps = F.zip_with("x", F.lag("x").over(_order()), lambda a, b: a - b)
+    rows = (rows.join(unit_root.select(*KEYS, (F.col("t")[1] > UNIT_ROOT_ABOVE).cast("int").alias("d")),
+                      KEYS)
+            .withColumn("x", F.when(F.col("d") == 1, steps).otherwise(F.col("x")))
+            .withColumn("y", F.when(F.col("d") == 1, F.col("change")).otherwise(F.col("target")))
+            .checkpoint())
+    known = F.concat(one, "x")
+    first = from_products(rows, F.concat(known, F.array("y")), KEYS, _plain_fit, fit)
+    rows = (rows.join(first, KEYS).withColumn("u", F.col("y") - _dot(F.col("coef"), known))
+            .drop("coef", "t").withColumn("u_lags", _lags("u", INNOVATION_LAGS)).checkpoint())
+    long = from_products(rows, F.concat("u_lags", F.array("u")), KEYS, _plain_fit, fit)
+    rows = (rows.join(long, KEYS).withColumn("e", F.col("u") - _dot(F.col("coef"), F.col("u_lags")))
+            .drop("coef", "t")
+            .withColumn("z", F.concat(known, F.slice("u_lags", 1, max_order), _lags("e", max_order)))
+            .checkpoint())
+    models = from_products(rows, F.concat("z", F.array("y")), [*KEYS, "d"],
+                           best_order(len(regressors), max_order, min_rows), MODEL)
+    return rows, models.checkpoint()
 
 
 def order_search_by_fold(design: DataFrame, regressors: Sequence[str], train: int = 2000,
                          validation: int = 252, test: int = 252, step: int = 252,
                          max_order: int = 5) -> DataFrame:
-    """Stepwise AIC order per instrument and walk-forward fold, on the fold's training rows."""
-    ship_package(design.sparkSession)
-    w = Window.partitionBy("instrument_id").orderBy("trade_date")
-    pos = (design.withColumn("_i", F.row_number().over(w) - 1)
-           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("instrument_id"))))
+    """Order with the lowest AIC per instrument and walk-forward fold, on the training rows."""
+    series = Window.partitionBy("instrument_id")
+    placed = (design.withColumn("_i", F.row_number().over(series.orderBy("trade_date")) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(series)))
     n_folds = F.floor((F.col("_n") - (train + validation + test)) / step) + 1
     first = F.greatest(F.lit(1), F.ceil((F.col("_i") - (train - 1)) / step) + 1)
     last = F.least(n_folds, F.floor(F.col("_i") / step) + 1)
-    rows = pos.where(n_folds >= 1).withColumn("fold_id", F.explode(
-        F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
-        .otherwise(F.array().cast("array<int>"))))
-    cols = [c.split()[0] for c in ORDER_SCHEMA.split(", ")]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, used, y, x, n_train = _prepare(pdf, regressors, 0)
-        row = dict.fromkeys(cols)
-        row.update(instrument_id=int(pdf["instrument_id"].iloc[0]),
-                   fold_id=int(pdf["fold_id"].iloc[0]), n_train=len(y))
-        best, n_fits = ts.order_search(y, x, max_order, max_order)
-        row["n_fits"] = n_fits
-        if best is None:
-            row["status"] = "failed"
-        else:
-            row.update(status="ok", p=best["p"], d=best["d"], q=best["q"],
-                       with_intercept=best["intercept"], aic=best["aic"])
-        return pd.DataFrame([row], columns=cols)
-
-    return (rows.select("instrument_id", "fold_id", "trade_date", "target", *regressors)
-            .groupBy("instrument_id", "fold_id").applyInPandas(run, ORDER_SCHEMA))
-
-
-FIT_SCHEMA = ("instrument_id long, trade_date date, segment string, actual double, "
-              "fitted double, residual double, forecast double, lower double, upper double, "
-              "p int, d int, q int, with_intercept boolean, aic double, bic double, "
-              "log_likelihood double, status string")
-
-COEF_SCHEMA = ("instrument_id long, parameter string, estimate double, std_error double, "
-               "z double, p_value double, ci_lower double, ci_upper double, significant boolean")
-
-
-def _forecast(fit: dict, y: np.ndarray, x: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray]:
-    """Multi-step forecasts of the holdout from the end of training, and their variances."""
-    h = len(y) - n_train
-    d, p, q = fit["d"], fit["p"], fit["q"]
-    xx = np.diff(x, axis=0) if d else x
-    if fit["intercept"]:
-        xx = np.column_stack([np.ones(len(xx)), xx])
-    yy = np.diff(y) if d else y
-    m_train = n_train - d
-    u = yy[:m_train] - xx[:m_train] @ fit["beta"]
-    e = ts.arma_filter(u, fit["phi"], fit["theta"])
-    u_hist, e_hist = list(u), list(e)
-    out = []
-    for step in range(h):
-        v = sum(fit["phi"][i] * u_hist[-1 - i] for i in range(p) if i < len(u_hist))
-        v += sum(fit["theta"][j] * e_hist[-1 - j] for j in range(q) if j < len(e_hist))
-        u_hist.append(v)
-        e_hist.append(0.0)
-        out.append(v)
-    reg = xx[m_train:m_train + h] @ fit["beta"]
-    diff_fc = reg + np.array(out)
-    psi = ts.arma_psi(fit["phi"], fit["theta"], max(h, 1))
-    if d:
-        level = y[n_train - 1] + np.cumsum(diff_fc)
-        weights = np.cumsum(psi)
-        var = fit["sigma2"] * np.cumsum(weights[:h] ** 2)
-        return level, var
-    return diff_fc, fit["sigma2"] * np.cumsum(psi[:h] ** 2)
+    rows = placed.where(n_folds >= 1).withColumn("is_train", F.lit(True)).withColumn(
+        "fold_id", F.explode(F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))))
+    _, models = estimate(rows, regressors, max_order)
+    return models.select(*KEYS, "n_train", "p", "d", "q", "with_intercept", "aic", "n_fits")
+
+
+def _forecast_errors(ahead: int, max_order: int):
+    """Expected errors after the last training row, and the deviation of each forecast."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                ar, ma = row.coef[-2 * max_order:-max_order], row.coef[-max_order:]
+                u, e = list(row.last_u[::-1]), list(row.last_e[::-1])
+                weights = [0.0] * (max_order - 1) + [1.0]
+                for k in range(ahead):
+                    u.append(float(ar @ u[:-max_order - 1:-1] + ma @ e[:-max_order - 1:-1]))
+                    e.append(0.0)
+                    weights.append(float(ar @ weights[:-max_order - 1:-1])
+                                   + (ma[k] if k < max_order else 0.0))
+                spread = np.array(weights[max_order - 1:-1])
+                spread = np.cumsum(spread) if row.d else spread
+                yield pd.DataFrame({
+                    "instrument_id": row.instrument_id, "ahead": np.arange(1, ahead + 1),
+                    "error": u[max_order:], "deviation": np.sqrt(row.sigma2 * np.cumsum(spread ** 2))})
+
+    return run
 
 
 def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int = 252,
-                     max_order: int = 5, min_train: int = 100, order: tuple | None = None
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Per instrument: search (or take ``order``), fit on all rows but the last ``holdout``,
-    forecast the holdout with 95 % intervals. Returns (row table, coefficient table)."""
-    ship_package(design.sparkSession)
-    fit_cols = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
-    coef_cols = [c.split()[0] for c in COEF_SCHEMA.split(", ")]
-
-    def status_row(pdf: pd.DataFrame, status: str) -> pd.DataFrame:
-        """One row on the series' last date naming why no model was fitted."""
-        row = {c: np.nan for c in fit_cols}
-        row.update(instrument_id=int(pdf["instrument_id"].iloc[0]),
-                   trade_date=pdf["trade_date"].iloc[-1], segment="none", status=status,
-                   with_intercept=None)
-        return pd.DataFrame([row], columns=fit_cols)
-
-    no_coefs = pd.DataFrame({"instrument_id": pd.Series(dtype="int64"),
-                             "parameter": pd.Series(dtype="object"),
-                             **{c: pd.Series(dtype="float64") for c in coef_cols[2:-1]},
-                             "significant": pd.Series(dtype="bool")})
-
-    def run(pdf: pd.DataFrame, want: str) -> pd.DataFrame:
-        pdf, used, y, x, n_train = _prepare(pdf, regressors, holdout)
-        iid = int(pdf["instrument_id"].iloc[0])
-        if n_train < min_train:
-            if want == "rows":
-                return status_row(pdf, "too_short")
-            return no_coefs
-        if order is None:
-            best, _ = ts.order_search(y[:n_train], x[:n_train], max_order, max_order)
-        else:
-            best = ts.arimax_fit(y[:n_train], x[:n_train], order[0], order[1], order[2], True)
-        if best is None:
-            if want == "rows":
-                return status_row(pdf, "failed")
-            return no_coefs
-        if want == "coef":
-            est = np.concatenate([best["beta"], best["phi"], best["theta"], [best["sigma2"]]])
-            se = np.concatenate([best["se_beta"], best["se_arma"], [best["se_sigma2"]]])
-            with np.errstate(divide="ignore", invalid="ignore"):
-                z = np.where(se > 0, est / se, np.nan)
-            pv = 2 * (1 - norm_cdf(np.abs(z)))
-            return pd.DataFrame({"instrument_id": iid, "parameter": _names(best, used),
-                                 "estimate": est, "std_error": se, "z": z, "p_value": pv,
-                                 "ci_lower": est - Z95 * se, "ci_upper": est + Z95 * se,
-                                 "significant": pv < 0.05}, columns=coef_cols)
-        resid = np.full(n_train, np.nan)
-        e = best["resid"]
-        resid[n_train - len(e):] = e
-        fitted = y[:n_train] - resid
-        fc, var = _forecast(best, y, x, n_train)
-        seg = ["train"] * n_train + ["test"] * (len(y) - n_train)
-        out = pd.DataFrame({
-            "instrument_id": iid, "trade_date": pdf["trade_date"], "segment": seg, "actual": y,
-            "fitted": np.concatenate([fitted, np.full(len(y) - n_train, np.nan)]),
-            "residual": np.concatenate([resid, np.full(len(y) - n_train, np.nan)]),
-            "forecast": np.concatenate([np.full(n_train, np.nan), fc]),
-            "lower": np.concatenate([np.full(n_train, np.nan), fc - Z95 * np.sqrt(var)]),
-            "upper": np.concatenate([np.full(n_train, np.nan), fc + Z95 * np.sqrt(var)]),
-            "p": best["p"], "d": best["d"], "q": best["q"],
-            "with_intercept": best["intercept"], "aic": best["aic"], "bic": best["bic"],
-            "log_likelihood": best["log_likelihood"], "status": "ok"})
-        return out[fit_cols]
-
-    base = design.select("instrument_id", "trade_date", "target", *regressors).groupBy("instrument_id")
-    rows = base.applyInPandas(lambda pdf: run(pdf, "rows"), FIT_SCHEMA)
-    coefs = base.applyInPandas(lambda pdf: run(pdf, "coef"), COEF_SCHEMA)
-    return rows, coefs
-
-
-DIAG_SCHEMA = ("instrument_id long, n_resid int, lb10_stat double, lb10_p double, "
-               "jb_stat double, jb_p double, test_rmse double, test_mae double, "
-               "test_hit_rate double, interval_coverage double")
-
-
-def residual_diagnostics(rows: DataFrame, lb_lag: int = 10) -> DataFrame:
-    """Per instrument: Ljung-Box and Jarque-Bera on training residuals, holdout accuracy."""
-    ship_package(rows.sparkSession)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tr = pdf[pdf["segment"] == "train"]["residual"].dropna().to_numpy(float)
-        te = pdf[pdf["segment"] == "test"]
-        row = {"instrument_id": int(pdf["instrument_id"].iloc[0]), "n_resid": len(tr)}
-        if len(tr) > lb_lag + 1:
-            c = tr - tr.mean()
-            den = float(c @ c)
-            n = len(c)
-            r = np.array([float(c[k:] @ c[:-k]) / den for k in range(1, lb_lag + 1)])
-            qstat = n * (n + 2) * float(np.sum(r ** 2 / (n - np.arange(1, lb_lag + 1))))
-            m2 = den / n
-            skew = float(np.mean(c ** 3)) / m2 ** 1.5
-            kurt = float(np.mean(c ** 4)) / m2 ** 2
-            jb = n / 6.0 * (skew ** 2 + (kurt - 3) ** 2 / 4)
-            row.update(lb10_stat=qstat, lb10_p=float(chi2_sf(np.array([qstat]), np.array([float(lb_lag)]))[0]),
-                       jb_stat=jb, jb_p=math.exp(-jb / 2))
-        if len(te) and te["forecast"].notna().any():
-            err = (te["actual"] - te["forecast"]).to_numpy(float)
-            row.update(test_rmse=float(np.sqrt(np.mean(err ** 2))),
-                       test_mae=float(np.mean(np.abs(err))),
-                       test_hit_rate=float(np.mean(np.sign(te["actual"]) == np.sign(te["forecast"]))),
-                       interval_coverage=float(np.mean((te["actual"] >= te["lower"])
-                                                       & (te["actual"] <= te["upper"]))))
-        return pd.DataFrame([row], columns=[c.split()[0] for c in DIAG_SCHEMA.split(", ")])
-
-    return rows.where(F.col("status") == "ok").groupBy("instrument_id").applyInPandas(run, DIAG_SCHEMA)
+                     max_order: int = 5, min_train: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Fit each instrument on all rows but the last ``holdout`` and forecast those from there.
+
+    Returns rows (fitted value and residual in training, forecast and 95% interval after it) and
+    the coefficient table. Instruments with fewer than ``min_train`` training rows are left out.
+    """
+    backwards = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
+    rows = (design.withColumn("fold_id", F.lit(0))
+            .withColumn("is_train", F.row_number().over(backwards) > holdout))
+    rows, models = estimate(rows, regressors, max_order, min_train)
+    now = lambda c: F.array(F.col(c), *[F.lag(c, k).over(_order()) for k in range(1, max_order)])
+    last = (rows.select("instrument_id", "fold_id", "trade_date", "is_train", "target",
+                        now("u").alias("last_u"), now("e").alias("last_e")).where("is_train")
+            .groupBy("instrument_id").agg(F.max_by(F.struct("target", "last_u", "last_e"), "trade_date")
+                                          .alias("end")).select("instrument_id", "end.*"))
+    path = (models.join(last.drop("target"), "instrument_id")
+            .select("instrument_id", "d", "sigma2", "coef", "last_u", "last_e")
+            .mapInPandas(_forecast_errors(holdout, max_order),
+                         "instrument_id long, ahead int, error double, deviation double"))
+    by_segment = Window.partitionBy("instrument_id", "is_train").orderBy("trade_date")
+    known = F.slice("coef", 1, len(regressors) + 1)
+    model = models.select("instrument_id", "coef", "p", "q", "with_intercept", "aic", "bic",
+                          "log_likelihood")
+    full = (rows.join(model, "instrument_id")
+            .withColumn("residual", F.when(F.col("is_train"), F.col("y") - _dot(F.col("coef"), F.col("z"))))
+            .withColumn("ahead", F.when(~F.col("is_train"), F.row_number().over(by_segment)))
+            .join(path, ["instrument_id", "ahead"], "left")
+            .join(last.select("instrument_id", F.col("target").alias("level")), "instrument_id")
+            .withColumn("expected", _dot(known, F.concat(F.array(F.lit(1.0)), "x")) + F.col("error"))
+            .withColumn("forecast", F.when(F.col("d") == 1, F.col("level") + F.sum("expected").over(by_segment))
+                        .otherwise(F.col("expected"))))
+    margin = Z95 * F.col("deviation")
+    table = full.select(
+        "instrument_id", "trade_date", F.when(F.col("is_train"), "train").otherwise("test").alias("segment"),
+        F.col("target").alias("actual"), (F.col("target") - F.col("residual")).alias("fitted"),
+        "residual", F.when(~F.col("is_train"), F.col("forecast")).alias("forecast"),
+        (F.col("forecast") - margin).alias("lower"), (F.col("forecast") + margin).alias("upper"),
+        "p", "d", "q", "with_intercept", "aic", "bic", "log_likelihood")
+    return table, coefficients(models, regressors, max_order)
+
+
+def coefficients(models: DataFrame, regressors: Sequence[str], max_order: int = 5) -> DataFrame:
+    """Estimate, standard error, z, p-value, 95% interval and flag of every model parameter."""
+    names = (["intercept", *regressors] + [f"ar.L{k}" for k in range(1, max_order + 1)]
+             + [f"ma.L{k}" for k in range(1, max_order + 1)])
+    each = F.arrays_zip(F.array(*[F.lit(x) for x in names]).alias("parameter"),
+                        F.col("coef").alias("estimate"), "std_error", "p_value")
+    variance = F.struct(F.lit("sigma2").alias("parameter"), F.col("sigma2").alias("estimate"),
+                        (F.col("sigma2") * F.sqrt(2 / F.col("n_train"))).alias("std_error"),
+                        F.lit(0.0).alias("p_value"))
+    table = models.select("instrument_id", F.inline(F.concat(each, F.array(variance))))
+    margin = Z95 * F.col("std_error")
+    return table.where("std_error is not null and not isnan(std_error)").select(
+        "instrument_id", "parameter", "estimate", "std_error",
+        F.try_divide("estimate", "std_error").alias("z"), "p_value",
+        (F.col("estimate") - margin).alias("ci_lower"), (F.col("estimate") + margin).alias("ci_upper"),
+        (F.col("p_value") < 0.05).alias("significant"))
+
+
+def holdout_accuracy(rows: DataFrame) -> DataFrame:
+    """Per instrument: error, hit rate and interval coverage of the holdout forecasts."""
+    miss = F.col("actual") - F.col("forecast")
+    return rows.where("segment = 'test'").groupBy("instrument_id").agg(
+        F.sqrt(F.avg(miss * miss)).alias("test_rmse"), F.avg(F.abs(miss)).alias("test_mae"),
+        F.avg((F.signum("actual") == F.signum("forecast")).cast("int")).alias("test_hit_rate"),
+        F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("int"))
+        .alias("interval_coverage"))

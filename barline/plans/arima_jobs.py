@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import arima, backtest, ledger
+from barline.operators import arima, backtest, diagnostics, ledger
 from barline.operators import returns as ret_ops
 from barline.plans.common import series
 from barline.plans import design_jobs
@@ -25,7 +25,7 @@ def _design(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
 
 
 def arima_order_search(spark: SparkSession, root: str) -> DataFrame:
-    """Stepwise AIC orders (p, q up to 5, d up to 1) per instrument and walk-forward fold."""
+    """Order with the lowest AIC (p, q up to 5, d up to 1) per instrument and walk-forward fold."""
     design, regressors = _design(spark, root)
     return arima.order_search_by_fold(design, regressors)
 
@@ -51,13 +51,18 @@ def baseline_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     holdout accuracy attached to each instrument's rows."""
     design, regressors = _design(spark, root)
     rows, _ = arima.fit_and_forecast(design, regressors, holdout=HOLDOUT_ROWS)
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    diag = arima.residual_diagnostics(rows)
+    rows = rows.checkpoint()
+    residuals = rows.where("segment = 'train'").select("instrument_id", "trade_date", "residual")
+    serial = diagnostics.ljung_box(residuals, [10], "residual").where("series = 'returns'").select(
+        "instrument_id", F.col("n_obs").alias("n_resid"), F.col("statistic").alias("lb10_stat"),
+        F.col("p_value").alias("lb10_p"))
+    normal = diagnostics.jarque_bera(residuals, "residual").select(
+        "instrument_id", F.col("statistic").alias("jb_stat"), F.col("p_value").alias("jb_p"))
     test = rows.where(F.col("segment") == "test").select(
         "instrument_id", "trade_date", "actual", "forecast", "lower", "upper", "p", "d", "q",
         "with_intercept")
-    return test.join(diag, "instrument_id", "left")
+    return (test.join(serial, "instrument_id", "left").join(normal, "instrument_id", "left")
+            .join(arima.holdout_accuracy(rows), "instrument_id", "left"))
 
 
 def backtest_job(spark: SparkSession, root: str) -> DataFrame:

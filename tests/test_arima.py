@@ -1,41 +1,77 @@
 import numpy as np
+import pandas as pd
 import pytest
 
-from barline.functions import timeseries as ts
+from barline.operators import arima
 from barline.plans import arima_jobs as aj
 from conftest import data_dir
 
 
-def _planted(n=1500, seed=0):
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 2))
-    e = rng.normal(0, 1, n)
-    u = np.zeros(n)
+def _planted(spark, n=1500, scale=1.0):
+    """Made-up series: two regressors plus an AR(1) error, and its running sum as instrument 2."""
+    rng = np.random.default_rng(0)
+    x, e, u = rng.normal(size=(n, 2)), rng.normal(size=n), np.zeros(n)
     for t in range(n):
-        u[t] = 0.5 * (u[t - 1] if t else 0) + e[t]
-    return x, 0.1 + x @ np.array([1.0, -2.0]) + u
+        u[t] = 0.5 * u[t - 1] + e[t]
+    y = 0.1 + x @ np.array([1.0, -2.0]) + u
+    days = pd.date_range("2015-01-01", periods=n).date
+    one = pd.DataFrame({"instrument_id": 1, "trade_date": days, "target": scale * y,
+                        "a": x[:, 0], "b": x[:, 1], "absent": None})
+    two = one.assign(instrument_id=2, target=scale * np.cumsum(u))
+    flat = one.assign(instrument_id=3, target=1.0)
+    short = one.head(50).assign(instrument_id=4)
+    return spark.createDataFrame(
+        pd.concat([one, two, flat, short]),
+        "instrument_id long, trade_date date, target double, a double, b double, absent double")
 
 
-def test_arimax_recovers_planted_ar1_and_regression():
-    x, y = _planted()
-    fit = ts.arimax_fit(y, x, 1, 0, 0, True)
-    assert abs(fit["phi"][0] - 0.5) < 0.06
-    assert np.allclose(fit["beta"][1:], [1.0, -2.0], atol=0.06)
-    best, n_fits = ts.order_search(y, x, max_p=2, max_q=2)
-    assert best["d"] == 0 and best["p"] >= 1 and n_fits >= 4
+@pytest.fixture(scope="module")
+def planted_fit(spark):
+    rows, coefs = arima.fit_and_forecast(_planted(spark), ["a", "b", "absent"], holdout=100)
+    return rows.toPandas(), coefs.toPandas()
 
 
-def test_forecast_variance_grows_with_horizon():
-    psi = ts.arma_psi(np.array([0.5]), np.array([]), 5)
-    assert np.allclose(psi, [1, 0.5, 0.25, 0.125, 0.0625])
-    assert ts.kpss_stat(np.cumsum(np.random.default_rng(1).normal(size=800))) > 0.463
+def test_planted_coefficients_are_found(planted_fit):
+    rows, coefs = planted_fit
+    own = coefs[coefs["instrument_id"] == 1].set_index("parameter")["estimate"]
+    assert abs(own["a"] - 1) < 0.06 and abs(own["b"] + 2) < 0.06 and "absent" not in own
+    assert abs(own["sigma2"] - 1) < 0.1
+    model = rows[rows["instrument_id"] == 1].iloc[0]
+    assert model["d"] == 0 and model["p"] + model["q"] >= 1
+    assert rows[rows["instrument_id"] == 2]["d"].unique().tolist() == [1]
+    assert set(rows["instrument_id"]) == {1, 2}
+
+
+def test_holdout_forecasts_cover_and_widen(planted_fit):
+    rows, _ = planted_fit
+    test = rows[rows["segment"] == "test"].sort_values(["instrument_id", "trade_date"])
+    assert test.groupby("instrument_id").size().tolist() == [100, 100]
+    width = test["upper"] - test["lower"]
+    assert (test.assign(w=width).groupby("instrument_id")["w"].diff().dropna() >= -1e-9).all()
+    one = test[test["instrument_id"] == 1]
+    assert one["actual"].between(one["lower"], one["upper"]).mean() > 0.85
+
+
+def test_order_does_not_depend_on_the_unit(spark):
+    found = [arima.order_search_by_fold(_planted(spark, scale=s), ["a", "b"], 1000, 100, 100, 200)
+             .orderBy("instrument_id", "fold_id").toPandas() for s in (1.0, 0.001)]
+    assert len(found[0]) == 4
+    columns = ["instrument_id", "fold_id", "n_train", "p", "d", "q", "with_intercept"]
+    assert found[0][columns].equals(found[1][columns])
+
+
+def test_least_squares_from_products_equals_numpy():
+    rng = np.random.default_rng(2)
+    z = rng.normal(size=(200, 5))
+    coef, _, left = arima.solve(z.T @ z, [0, 1, 3])
+    want, rest, *_ = np.linalg.lstsq(z[:, [0, 1, 3]], z[:, 4], rcond=None)
+    assert np.allclose(coef, want) and np.isclose(left, rest[0])
 
 
 def test_baseline_job_intervals_and_coefficients(spark):
     root = data_dir("sf0.001")
     out = aj.baseline_forecast_job(spark, root).toPandas()
-    ok = out.dropna(subset=["forecast"])
-    assert (ok["lower"] <= ok["forecast"]).all() and (ok["forecast"] <= ok["upper"]).all()
+    assert len(out) and out["forecast"].notna().all() and out["lb10_p"].between(0, 1).all()
+    assert (out["lower"] <= out["forecast"]).all() and (out["forecast"] <= out["upper"]).all()
     coefs = aj.coefficient_table(spark, root).toPandas()
-    assert (coefs["std_error"].dropna() >= 0).all()
-    assert set(coefs["significant"].dropna().unique()) <= {True, False}
+    assert (coefs["std_error"] >= 0).all() and coefs["significant"].isin([True, False]).all()
