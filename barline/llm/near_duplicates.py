@@ -4,8 +4,9 @@
    form one class, and only the class representative (its smallest id) is compared further.
 2. A representative's signature has 64 MinHash coordinates. Each coordinate-value pair is a
    posting. Two sets of similarity 0.85 agree on 54 of 64 coordinates on average and on fewer
-   than 42 about once in 30,000 cases, so 42 collisions are asked for. Then each document needs to
+   than 42 about once in 20,000 cases, so 42 collisions are asked for. Then each document needs to
    be posted only under its 23 rarest pairs: two documents with 42 collisions share one of them.
+   Lower similarities ask for fewer collisions, with the same risk of a miss.
 3. Within a posting list, one document at a time is compared with those not yet reached; the ones
    that collide often enough are skipped from then on. Lists longer than a block are split into
    pairs of blocks. What comes out is a forest of likely links, never all pairs of a group.
@@ -15,6 +16,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,8 @@ from barline.llm.components import components
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
-MIN_COLLISIONS = 42
+# How often a pair just at the threshold may have too few collisions.
+MISSED = 1 / 20_000
 # The most frequent postings, whose counts every task gets (16 bytes each).
 KNOWN_POSTINGS = 150_000
 # Longest posting list, and most shingles of one group, that a single task compares.
@@ -39,6 +42,16 @@ SHINGLE_BLOCK = 1_000_000
 _MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_collisions(percent: int) -> int:
+    """Collisions that all but a share of :data:`MISSED` of pairs with this similarity have."""
+    share, below = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        below += math.comb(COORDINATES, n) * share ** n * (1 - share) ** (COORDINATES - n)
+        if below > MISSED:
+            return n
+    return COORDINATES
+
+
 def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct shingle hashes; shorter texts give their whole word sequence as one."""
     words = hashes.of(words_of(text))
@@ -81,9 +94,9 @@ def _all_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"posting": _posting_keys(_matrix(batch["signature"])).ravel()})
 
 
-def _prefix_postings(known: np.ndarray, counts: np.ndarray):
+def _prefix_postings(known: np.ndarray, counts: np.ndarray, collisions: int):
     """Post each document under its rarest coordinate-value pairs."""
-    length = COORDINATES - MIN_COLLISIONS + 1
+    length = COORDINATES - collisions + 1
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -138,25 +151,28 @@ def _spread(n: int, near) -> tuple[list, list]:
     return left, right
 
 
-def _likely_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen: set = set()
-    a, b = [], []
-    for ids, short in consecutive_groups(batches, "posting", ["id", "short"]):
-        if len(ids) < 2:
-            continue
-        values = np.frombuffer(b"".join(short), np.uint8).reshape(-1, COORDINATES)
-        left, right = _spread(len(ids), lambda i, rest: np.count_nonzero(
-            values[rest] == values[i], axis=1) >= MIN_COLLISIONS)
-        for link in zip(ids[left].tolist(), ids[right].tolist()):
-            if link not in seen:
-                seen.add(link)
-                a.append(link[0])
-                b.append(link[1])
-        if len(a) > 50_000:
-            yield pd.DataFrame({"a": a, "b": b})
-            a, b = [], []
-            seen.clear()
-    yield pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+def _likely_links(collisions: int):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set = set()
+        a, b = [], []
+        for ids, short in consecutive_groups(batches, "posting", ["id", "short"]):
+            if len(ids) < 2:
+                continue
+            values = np.frombuffer(b"".join(short), np.uint8).reshape(-1, COORDINATES)
+            left, right = _spread(len(ids), lambda i, rest: np.count_nonzero(
+                values[rest] == values[i], axis=1) >= collisions)
+            for link in zip(ids[left].tolist(), ids[right].tolist()):
+                if link not in seen:
+                    seen.add(link)
+                    a.append(link[0])
+                    b.append(link[1])
+            if len(a) > 50_000:
+                yield pd.DataFrame({"a": a, "b": b})
+                a, b = [], []
+                seen.clear()
+        yield pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+
+    return find
 
 
 def _confirmed_links(percent: int):
@@ -198,12 +214,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 
     Documents are linked when ``100 * intersection >= percent * union`` of their shingle sets;
     ``component_id`` is the smallest id that links reach, and ``kept`` marks that document.
-    ``percent`` must be at least 85, for which the collision threshold is chosen. Documents
+    ``percent`` must be at least 70, as lower ones would post nearly all coordinates. Documents
     without words have no shingles and stay alone. Rows that repeat an id count once if their
     texts agree; rows without an id are left out. An empty table gives an empty result.
     """
-    if not 85 <= percent <= 100:
-        raise ValueError("percent must lie between 85 and 100")
+    if not 70 <= percent <= 100:
+        raise ValueError("percent must lie between 70 and 100")
+    collisions = least_collisions(percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).cast("string").alias("text")).where("id is not null")
     sketches = stored(map_batches(
@@ -218,11 +235,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
                 .orderBy(F.desc("count"), "posting").limit(KNOWN_POSTINGS).toArrow()
                 .to_pandas().sort_values("posting"))
     post = _prefix_postings(frequent["posting"].to_numpy(np.int64),
-                            frequent["count"].to_numpy(np.int64))
+                            frequent["count"].to_numpy(np.int64), collisions)
     postings = map_batches(chosen.select("id", "signature"), post,
                            "posting long, id long, short binary")
     likely = map_batches(postings.repartition("posting").sortWithinPartitions("posting"),
-                         _likely_links, "a long, b long")
+                         _likely_links(collisions), "a long, b long")
     groups = stored(components(likely, "likely_links"), "likely_groups")
 
     sizes = (groups.join(chosen.select("id", "n_shingles"), "id").groupBy("component")
@@ -251,7 +268,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
             .withColumn("kept", F.col(id_column) == F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, its smallest ``doc_id``.
 
     All columns stay. Of rows that repeat a kept ``doc_id`` one stays.

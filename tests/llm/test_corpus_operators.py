@@ -61,15 +61,16 @@ def test_near_duplicates_agree_with_brute_force(spark, docs, none):
             texts.append(" ".join(copy))
     data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
-    group = list(range(len(sets)))
-    for i in range(len(sets)):
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                a, b = sorted((group[i], group[j]))
-                group = [a if x == b else x for x in group]
-    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(data).collect()}
-    assert [got[i]["component_id"] for i in range(len(sets))] == group
-    assert [got[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
+    for percent in (85, 80):
+        group = list(range(len(sets)))
+        for i in range(len(sets)):
+            for j in range(i):
+                if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                    a, b = sorted((group[i], group[j]))
+                    group = [a if x == b else x for x in group]
+        got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(data, percent).collect()}
+        assert [got[i]["component_id"] for i in range(len(sets))] == group
+        assert [got[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
     odd = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     assert odd == {**{i: i for i in range(12)}, 1: 0, 2: 0, 7: 6}
     assert near_duplicates.near_duplicates(none).count() == 0
