@@ -33,7 +33,7 @@ KNOWN_FORMATS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^glpat
 PLACEHOLDERS = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|0123456789|abcdef012"
 CONTEXT_CHARS = 48
 DICTIONARY_WORDS = 2_000
-# Most labelled findings that a forest is fitted on, chosen by a hash of their values.
+# Most labelled findings of each label that a forest is fitted on, chosen by a hash.
 TRAINING_FINDINGS = 20_000
 FEATURES = ["length", "digit_share", "upper_share", "transitions", "dictionary_share", "in_path",
             "slashes", "after_name", "assigned", "quoted", "placeholder"]
@@ -99,6 +99,23 @@ def rule_label() -> Column:
             .when((F.col("after_name") == 0) & (F.col("assigned") == 0), 0.0))
 
 
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """Distinct labelled findings, at most TRAINING_FINDINGS of each label, with a ``weight``.
+
+    Both labels weigh the same in total, so that rare credentials count as much as the many false
+    positives beside them. Copies of a value with equal features are one finding.
+    """
+    distinct = labelled.select(*FEATURES, F.col("label").cast("double").alias("label"),
+                               "value").distinct()
+    of_label = lambda x: (distinct.where(F.col("label") == x)
+                          .orderBy(F.xxhash64("value", *FEATURES), "value").limit(TRAINING_FINDINGS))
+    sample = stored(of_label(0.0).unionByName(of_label(1.0)), "labelled_findings")
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    most = max(counts.values(), default=0)
+    return sample.withColumn("weight", F.when(F.col("label") == 1, most / counts.get(1.0, 1))
+                             .otherwise(most / counts.get(0.0, 1)))
+
+
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5,
                  trees: int = 40) -> DataFrame:
     """``(doc_id, value, before, <features>, score, is_secret)`` for every candidate.
@@ -113,17 +130,16 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     described = stored(describe(found, words), "described_findings")
     training = (described.withColumn("label", rule_label()) if labelled is None
                 else describe(labelled, words))
-    training = (training.where("label is not null").select(*FEATURES, "label", "value")
-                .orderBy(F.xxhash64("value"), "value").limit(TRAINING_FINDINGS))
+    training = training_sample(training)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    training = stored(training, "labelled_findings")
     classes = [r["label"] for r in training.select("label").distinct().collect()]
     if len(classes) < 2:
         score = F.lit(float(classes[0]) if classes else 0.0)
         scored = described.withColumn("score", score)
     else:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=42, featuresCol="features",
-                                        labelCol="label").fit(assemble.transform(training))
+                                        labelCol="label", weightCol="weight"
+                                        ).fit(assemble.transform(training))
         scored = (forest.transform(assemble.transform(described))
                   .withColumn("score", vector_to_array("probability")[1]))
     return scored.select("doc_id", "value", "before", *FEATURES, "score").withColumn(

@@ -219,6 +219,18 @@ def test_secrets_are_found_and_redacted(spark, docs, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_rare_secrets_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 20)
+    rng = np.random.default_rng(8)
+    keys = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(3)]  # made up
+    texts = [f'{sentence(i, 9)} api_key = "{k}" and so on' for i, k in enumerate(keys)]
+    texts += [f"see file{i}.version2.txt for more" for i in range(2000)]
+    texts += ["see file7.version2.txt for more"] * 600
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(data).where("is_secret").toPandas()
+    assert sorted(found["value"]) == sorted(keys)
+
+
 def test_lattice_sums_all_segmentations(spark, docs, none):
     pieces = {"▁a": 0.3, "▁ab": 0.1, "b": 0.2, "bc": 0.05, "c": 0.1, "▁": 0.05, "a": 0.1}
     model = lattice.PieceLattice(list(pieces), np.log(list(pieces.values())), np.log(1e-6))
