@@ -231,6 +231,19 @@ def test_rare_secrets_are_learned_from(spark, monkeypatch):
     assert sorted(found["value"]) == sorted(keys)
 
 
+def test_secrets_in_assignments_without_quotes(spark):
+    rng = np.random.default_rng(9)
+    keys = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(30)]  # made up
+    keys[1::3] = ["ghp_" + k for k in keys[1::3]]
+    keys[2::3] = [k[:22] + "==" for k in keys[2::3]]
+    forms = ["HOST=local\nAPI_KEY={}\nPORT=1", "GITHUB_TOKEN={}", "see https://a.example/x?page=2&token={}&n=1"]
+    texts = [forms[i // 3 % 3].format(k) for i, k in enumerate(keys)]
+    texts += [f"see file{i}.version2.txt for more" for i in range(30)]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(data).where("is_secret").toPandas()
+    assert sorted(found["value"]) == sorted(keys)
+
+
 def test_lattice_sums_all_segmentations(spark, docs, none):
     pieces = {"▁a": 0.3, "▁ab": 0.1, "b": 0.2, "bc": 0.05, "c": 0.1, "▁": 0.05, "a": 0.1}
     model = lattice.PieceLattice(list(pieces), np.log(list(pieces.values())), np.log(1e-6))
