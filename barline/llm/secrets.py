@@ -21,13 +21,13 @@ CREDENTIAL_NAMES = ("token|secret|password|passwd|pwd|passphrase|credential|api[
 PADDING = r"=++(?![A-Za-z0-9+/_\-])"
 # A private key block; a quoted value after a credential's name; a run of 11 or more key
 # characters with a letter and a digit. '=' belongs to a run only as padding at its end, so the
-# value of ``name=value`` is a run of its own.
+# value of ``name=value`` is a run of its own. Full stops after a run are not part of it.
 CANDIDATES = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]{1,20000}-----END [A-Z ]{0,20}PRIVATE KEY-----"
     r"|(?<=[\x22'])(?<=(?i:" + CREDENTIAL_NAMES + r")\x22?\s{0,3}[=:]\s{0,3}[\x22'])[^\s\x22']{8,}"
     r"|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,4000}+[0-9])(?=[0-9+/_.\-]{0,4000}+[A-Za-z])"
-    r"(?=[A-Za-z0-9+/_.\-]{10}(?:[A-Za-z0-9+/_.\-]|" + PADDING + r"))"
-    r"[A-Za-z0-9+/_.\-]++(?<=[A-Za-z0-9+/_\-])(?:" + PADDING + r")?+")
+    r"(?=[A-Za-z0-9+/_.\-]{10}(?:\.*+[A-Za-z0-9+/_\-]|" + PADDING + r"))"
+    r"(?:\.*+[A-Za-z0-9+/_\-]++)++(?:" + PADDING + r")?+")
 # Published formats of widely used keys: cloud access keys, code hosts, chat, payments, signed
 # web tokens.
 KNOWN_FORMATS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^glpat-[\w-]{20,}$"

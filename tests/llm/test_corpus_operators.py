@@ -244,6 +244,19 @@ def test_secrets_in_assignments_without_quotes(spark):
     assert sorted(found["value"]) == sorted(keys)
 
 
+def test_secrets_before_a_full_stop(spark):
+    rng = np.random.default_rng(10)
+    signs = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    keys = ["AKIA" + "".join(rng.choice(signs, 16)) for _ in range(20)]  # made up
+    texts = [f"The key is {k}" + [".", "...", ". Keep it."][i % 3] for i, k in enumerate(keys)]
+    texts += [f"see file{i}.version2.txt." for i in range(20)] + ["a1." + "b" * 7 + ".", "x1" * 90_000 + "."]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["value"] for r in secrets.propose(data).collect()} == {
+        *keys, *(f"file{i}.version2.txt" for i in range(20)), "x1" * 90_000}
+    found = secrets.find_secrets(data.where("doc_id < 40")).where("is_secret").toPandas()
+    assert sorted(found["value"]) == sorted(keys)
+
+
 def test_lattice_sums_all_segmentations(spark, docs, none):
     pieces = {"▁a": 0.3, "▁ab": 0.1, "b": 0.2, "bc": 0.05, "c": 0.1, "▁": 0.05, "a": 0.1}
     model = lattice.PieceLattice(list(pieces), np.log(list(pieces.values())), np.log(1e-6))
