@@ -66,7 +66,7 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by listed rules, else by rules mined from the listed verdicts."""
+    """Allow or block every page by listed rules, else by rules mined from all pages."""
     from barline.llm.url_rules import judge_urls
 
     pages = spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")

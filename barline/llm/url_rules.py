@@ -77,13 +77,20 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
         "posted", "tokens", "label", "confidence", "support")
 
 
+def fitting_rules(url_sets: DataFrame, mined: DataFrame) -> DataFrame:
+    """``url_sets(url_set, ...)`` with every mined rule whose tokens are all in ``url_set``."""
+    return (url_sets.withColumn("posted", F.explode("url_set")).join(mined, "posted")
+            .where("size(array_except(tokens, url_set)) = 0"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str = "allow",
                labelled: DataFrame | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict, mined_tokens)`` for every page.
 
     The longest listed rule decides. Where none fits, the mined rule with the highest confidence
     does (then support, then more tokens), and ``default`` where no mined rule fits either.
-    ``labelled(url, label)`` are the URLs to mine; without it, the pages that listed rules decide.
+    ``labelled(url, label)`` are the URLs to mine; without it, all pages, where those that no listed
+    rule decides are examples of ``default``. So a listed path doesn't block the rest of its domain.
     Null and malformed URLs have empty host and path, and so get the default. Rows that repeat a
     ``page_id`` are judged by their own URL.
     """
@@ -97,13 +104,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], default: str
                     .withColumn("listed", verdict)
                     .withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
                     .drop("url"), "judged_urls")
-    examples = judged.select("tokens", F.col("listed").alias("label")) if labelled is None else (
-        parsed(labelled).select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), "label"))
+    if labelled is None:
+        examples = judged.select("tokens", F.coalesce("listed", F.lit(default)).alias("label"))
+    else:
+        examples = parsed(labelled).select(
+            url_tokens(F.col("host"), F.col("path")).alias("tokens"), "label")
     mined = mine_rules(examples)
+    if labelled is None:
+        # A rule that only pages without a listed rule speak for says no more than the default.
+        listed_sets = judged.where("listed is not null").select(
+            F.col("tokens").alias("url_set"), "listed").distinct()
+        mined = (fitting_rules(listed_sets, mined).where("label = listed")
+                 .select(*mined.columns).distinct())
     # Equal token sets are matched once, however many pages share them.
     open_sets = judged.where("rule is null").select(F.col("tokens").alias("url_set")).distinct()
-    best = (open_sets.withColumn("posted", F.explode("url_set")).join(mined, "posted")
-            .where("size(array_except(tokens, url_set)) = 0").groupBy("url_set")
+    best = (fitting_rules(open_sets, mined).groupBy("url_set")
             .agg(F.max(F.struct("confidence", "support", F.size("tokens").alias("n"), "label",
                                 "tokens")).alias("best")))
     found = judged.join(best, (F.col("tokens") == F.col("url_set")) & F.col("rule").isNull(), "left")

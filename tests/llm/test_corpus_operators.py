@@ -204,6 +204,13 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_unlisted_paths_of_a_partly_blocked_domain_stay_allowed(spark):
+    urls = [f"http://shop.test/{p}/{i}" for p in ("ads", "news", "help") for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_rules.judge_urls(pages, [("block", "shop.test/ads/")]).collect()
+    assert {r["page_id"] for r in judged if r["verdict"] == "block"} == set(range(30))
+
+
 def test_secrets_are_found_and_redacted(spark, docs, none):
     rng = np.random.default_rng(4)
     keys = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(40)]
