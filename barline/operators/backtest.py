@@ -9,7 +9,8 @@ Per fold:
   fitted on the fold's train and validation dates (a grouped Gram-matrix fit per instrument
   and fold);
 * the window model is one gradient-boosted tree model over all instruments, fed the previous
-  ``lookback`` returns, with the stopping round chosen on the validation dates.
+  ``lookback`` returns and volume changes, scaled per instrument with the fold's training rows,
+  with the stopping round chosen on the validation dates.
 
 The resulting ledger ``(instrument_id, model, fold_id, target_date, forecast, actual)`` goes
 through the same strategy operators as a stored forecast ledger.
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from barline.operators.joins import small_side
 from barline.operators.returns import ordered
 from barline.operators.window_model import stopping_round
+from barline.operators.windows import with_volume_change
 from barline.session import ship_package
 
 
@@ -78,36 +80,75 @@ def linear_fold_forecasts(design: DataFrame, folds: DataFrame, regressors: Seque
 
 
 def return_windows(returns: DataFrame, lookback: int = 60) -> DataFrame:
-    """Each row's return with the previous ``lookback`` returns (full windows only)."""
-    lags = [F.lag("log_return", k).over(ordered()).alias(f"r_{k}") for k in range(1, lookback + 1)]
-    out = returns.select("instrument_id", "trade_date", "log_return", *lags)
-    return out.na.drop(subset=["log_return"] + [f"r_{k}" for k in range(1, lookback + 1)])
+    """Each row's return and volume change with those of the previous ``lookback`` rows.
+
+    ``_past`` is null where the window isn't full; such rows only count for the scaling.
+    """
+    past = ordered().rowsBetween(-lookback, -1)
+    full = F.count("log_return").over(past) == lookback
+    return with_volume_change(returns).select(
+        "instrument_id", "trade_date", "log_return", "_v",
+        F.when(full, F.collect_list(F.struct("log_return", "_v")).over(past)).alias("_past"))
+
+
+def scaled_fold_windows(windows: DataFrame, folds: DataFrame) -> DataFrame:
+    """Full windows of every fold, scaled per instrument with the fold's training rows.
+
+    ``_x`` holds the past returns and volume changes, ``_zr`` the scaled return; ``_mr`` and
+    ``_sr`` undo its scaling. An instrument without spread in the fold's training rows, or
+    without such rows, is scaled with the statistics of all instruments.
+    """
+    train = windows.select("instrument_id", "trade_date", "log_return", "_v").join(
+        small_side(folds.where("segment = 'train'")), "trade_date")
+
+    def moments(suffix: str) -> list:
+        return [f(c).alias(name + suffix) for c, mean, spread in
+                (("log_return", "_mr", "_sr"), ("_v", "_mv", "_sv"))
+                for f, name in ((F.avg, mean), (F.stddev_pop, spread))]
+
+    own = train.groupBy("fold_id", "instrument_id").agg(*moments("_own"))
+    pooled = train.groupBy("fold_id").agg(*moments("_all"))
+    stats = {}
+    for mean, spread in (("_mr", "_sr"), ("_mv", "_sv")):
+        usable = F.col(spread + "_own") > 0
+        stats[mean] = F.coalesce(F.when(usable, F.col(mean + "_own")), mean + "_all", F.lit(0.0))
+        stats[spread] = F.coalesce(F.when(usable, F.col(spread + "_own")),
+                                   F.when(F.col(spread + "_all") > 0, F.col(spread + "_all")),
+                                   F.lit(1.0))
+    rows = (windows.where("_past is not null and log_return is not null")
+            .join(small_side(folds), "trade_date").join(small_side(pooled), "fold_id", "left")
+            .join(small_side(own), ["fold_id", "instrument_id"], "left").withColumns(stats))
+    inputs = F.concat(
+        F.transform("_past", lambda x: (x["log_return"] - F.col("_mr")) / F.col("_sr")),
+        F.transform("_past", lambda x: F.coalesce((x["_v"] - F.col("_mv")) / F.col("_sv"), F.lit(0.0))))
+    return rows.select("instrument_id", "trade_date", "fold_id", "segment", "_mr", "_sr",
+                       ((F.col("log_return") - F.col("_mr")) / F.col("_sr")).alias("_zr"),
+                       array_to_vector(inputs).alias("_x"))
 
 
 def window_fold_forecasts(windows: DataFrame, folds: DataFrame, fold_ids: Sequence[int],
-                          lookback: int = 60, max_rounds: int = 30, patience: int = 8,
-                          seed: int = 7) -> DataFrame:
+                          max_rounds: int = 30, patience: int = 8, seed: int = 7) -> DataFrame:
     """One pooled boosted-tree model per fold; forecasts for the fold's test dates."""
-    cols = [f"r_{k}" for k in range(1, lookback + 1)]
-    data = VectorAssembler(inputCols=cols, outputCol="_x").transform(
-        windows.join(small_side(folds), "trade_date"))
+    data = scaled_fold_windows(windows, folds)
     outputs = []
     for f in fold_ids:
-        part = data.where(F.col("fold_id") == f)
+        part = data.where(F.col("fold_id") == f).persist()
         train = part.where(F.col("segment") == "train")
         valid = part.where(F.col("segment") == "validation")
 
         def gbt(rounds: int) -> GBTRegressor:
-            return GBTRegressor(featuresCol="_x", labelCol="log_return", maxIter=rounds,
+            return GBTRegressor(featuresCol="_x", labelCol="_zr", maxIter=rounds,
                                 maxDepth=3, stepSize=0.05, seed=seed, subsamplingRate=1.0)
 
         full = gbt(max_rounds).fit(train)
         chosen = stopping_round(list(full.evaluateEachIteration(valid, "squared")), patience)
         model = gbt(chosen).fit(train)
+        part.unpersist()
         scored = model.transform(part.where(F.col("segment") == "test"))
         outputs.append(scored.select("instrument_id", "fold_id",
                                      F.col("trade_date").alias("target_date"),
-                                     F.col("prediction").alias("forecast")))
+                                     (F.col("prediction") * F.col("_sr") + F.col("_mr"))
+                                     .alias("forecast")))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+
 from barline.operators import backtest
 from barline.operators.window_model import stopping_round
 
@@ -24,3 +26,23 @@ def test_stopping_round_uses_patience():
     # Seven rounds without gain follow round 3; the improvement at round 11 needs patience 8.
     assert stopping_round(losses, patience=7) == 3
     assert stopping_round(losses, patience=8) == 11
+
+
+def test_quiet_instruments_get_forecasts_of_their_own_scale(spark):
+    rng = np.random.default_rng(3)
+    dates = [dt.date(2000, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    rows = []
+    for i, d in enumerate(dates):
+        rows.append((1, d, 1e-4 * (-1) ** i, 1000.0))
+        rows += [(k, d, float(rng.normal(0, 0.05)), 1000.0) for k in (2, 3)]
+        if i >= 210:  # listed after the training dates
+            rows.append((4, d, float(rng.normal(0, 0.01)), 1000.0))
+    returns = spark.createDataFrame(
+        rows, "instrument_id long, trade_date date, log_return double, volume double")
+    folds = backtest.calendar_folds(spark, dates, train=200, validation=50, test=50, step=50)
+    windows = backtest.return_windows(returns, lookback=60)
+    got = backtest.window_fold_forecasts(windows, folds, [1]).toPandas()
+    assert got.groupby("instrument_id").size().to_dict() == {1: 50, 2: 50, 3: 50, 4: 30}
+    quiet = got[got["instrument_id"] == 1].sort_values("target_date")["forecast"].to_numpy()
+    assert (np.sign(quiet) == [(-1) ** i for i in range(250, 300)]).all()
+    assert np.abs(quiet).max() < 2e-4
