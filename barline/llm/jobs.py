@@ -110,3 +110,31 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return find_secrets(documents(spark, root)).select(
         "doc_id", F.sha2("value", 256).alias("value_sha256"),
         F.length("value").alias("value_chars"), "score", "is_secret")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    from barline.llm.ranked_search import search
+
+    items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return search(documents(spark, root), items)
+
+
+def conversation_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every shared beginning of conversations that continue a thread's first turns.
+
+    Conversation ``c`` continues the thread ``c - c % 100``: it takes that thread's first ``h`` turns
+    in place of its own, with ``h`` the crc32 of its id modulo 6.
+    """
+    from barline.llm.prefix_tree import digest_turns, graft_threads, prefix_tree
+
+    turns = digest_turns(spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet"))
+    thread = F.col("conv_id") - F.col("conv_id") % 100
+    return prefix_tree(graft_threads(turns, thread, F.crc32(F.col("conv_id").cast("string")) % 6, 5))
+
+
+def similar_document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of every document under links of shingle similarity from 0.8."""
+    from barline.llm.parity_join import similar_classes
+
+    return similar_classes(documents(spark, root))
