@@ -40,11 +40,14 @@ class AffineTerm:
 
 
 def _scan_block(a: np.ndarray, b: np.ndarray, y0: float) -> np.ndarray:
-    y = np.empty(len(b), dtype="float64")
-    prev = float(y0)
-    for t in range(len(b)):
-        prev = a[t] * prev + b[t]
-        y[t] = prev
+    """The recurrence over one block, by joining ever longer runs of steps into one."""
+    a, y = a.copy(), b.copy()
+    y[0] += a[0] * y0
+    run = 1
+    while run < len(y):
+        y[run:] += a[run:] * y[:-run]
+        a[run:] = a[run:] * a[:-run]
+        run *= 2
     return y
 
 
