@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/barline_tables/{name}"
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run of a job: runs never replace each other, and names sort by time."""
+    now = datetime.now(timezone.utc)
+    return f"{table_path(spark, name)}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``barline`` importable on Python workers, once per session.
 

@@ -10,7 +10,6 @@ from barline.operators import volatility
 from barline.plans import volatility_jobs
 from barline.plans.common import series
 from barline.operators.returns import log_returns
-from barline.session import table_path
 from conftest import data_dir
 
 
@@ -105,10 +104,13 @@ def test_value_at_risk(spark):
     assert (rates[0.95]["n"], rates[0.95]["breaches"]) == (2, 1) and 0 < rates[0.95]["p_value"] < 0.1
 
 
-def test_risk_of_the_given_series(spark):
-    risk = volatility_jobs.value_at_risk(spark, data_dir("sf0.001"))
-    counts = risk.groupBy("level").agg({"breach": "count"}).collect()
-    assert len(counts) == 2
-    folder = volatility_jobs._place(spark, data_dir("sf0.001"))
-    assert folder.startswith(table_path(spark, "volatility_"))
-    assert spark.read.parquet(f"{folder}/diagnostics").select("test").distinct().count() == 3
+def test_stored_results_of_the_given_series(spark, tmp_path):
+    root = data_dir("sf0.001")
+    assert volatility_jobs.value_at_risk(spark, root).select("level").distinct().count() == 2
+    forecasts = volatility_jobs.forecast_and_store(spark, root, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/diagnostics").select("test").distinct().count() == 3
+    stored = spark.read.parquet(f"{tmp_path}/parameters")
+    later = volatility.filter_variance(spark.read.parquet(f"{tmp_path}/returns"), stored)
+    both = forecasts.join(later, ["instrument_id", "trade_date"])
+    assert both.count() == forecasts.where("omega is not null").count()
+    assert both.where("abs(variance - forecast_variance) > 1e-15").count() == 0
