@@ -9,11 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barline.operators import arima, backtest, diagnostics, ledger
-from barline.operators import returns as ret_ops
-from barline.plans.common import series
+from barline.operators import arima, diagnostics
 from barline.plans import design_jobs
-from barline.session import checkpoint_root
 
 HOLDOUT_ROWS = 252
 
@@ -63,24 +60,3 @@ def baseline_forecast_job(spark: SparkSession, root: str) -> DataFrame:
         "with_intercept")
     return (test.join(serial, "instrument_id", "left").join(normal, "instrument_id", "left")
             .join(arima.holdout_accuracy(rows), "instrument_id", "left"))
-
-
-def backtest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Walk-forward backtest over all calendar folds: refit the linear
-    and the pooled window model per fold, stack their test forecasts into one ledger, trade
-    its signs with 5 bps costs and summarise every strategy (long metric table)."""
-    design, regressors = _design(spark, root)
-    dates = [r[0] for r in design.select("trade_date").distinct().orderBy("trade_date").collect()]
-    folds = backtest.calendar_folds(spark, dates)
-    fold_ids = sorted(r[0] for r in folds.select("fold_id").distinct().collect())
-    returns = ret_ops.add_log_return(series(spark, root))
-    linear = backtest.linear_fold_forecasts(design, folds, regressors).withColumn(
-        "model", F.lit("linear"))
-    forecasts = linear
-    if fold_ids:
-        checkpoint_root(spark)
-        windows = backtest.return_windows(returns).checkpoint(eager=True)
-        window = backtest.window_fold_forecasts(windows, folds, fold_ids)
-        forecasts = linear.unionByName(window.withColumn("model", F.lit("window")))
-    rows = ledger.with_actuals(forecasts, returns)
-    return ledger.strategy_summary(ledger.equity_curve(ledger.strategy_returns(rows)))
