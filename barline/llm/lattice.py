@@ -1,10 +1,12 @@
 """Language-model scores from a subword lattice.
 
 A word can be spelt by many sequences of vocabulary pieces. Its probability is the sum over all
-of them, found by a forward recursion in log space. Piece weights come from an existing subword
-vocabulary and its counts on the training words; the vocabulary itself is not changed. A word
-seen in training is one more arc over its whole span: it keeps its count less a discount, and the
-discounted mass goes to the spellings. All words together thus have probability one.
+of them, found by a forward recursion in log space. A text is the pieces of its words, each word
+beginning with a marker, and one end, so the probabilities of all texts add up to one.
+
+Pieces and their first weights come from an existing vocabulary and its scores. A few rounds of
+expectation and maximisation then fit the weights to the training words: each round counts how often a
+piece is used, on average over all spellings of every word. The vocabulary itself is not changed.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from barline.llm.common import WordHashes, map_batches, stored, words_of
 START = "▁"  # marks the first piece of a word
 # Words whose values every task holds: the most frequent ones, 24 bytes each.
 KNOWN_WORDS = 150_000
-LONGEST_PIECE = 16
+# Rounds in which the weights are learned, and what every piece counts besides its use.
+ROUNDS, BASE_USE = 2, 0.1
+# Longer words are scored in blocks side by side, and cut into such parts for learning.
+BLOCK_CHARS = 512
 _SEED, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 _SLOT_BITS = 21
 
@@ -34,7 +39,7 @@ class PieceLattice:
     def __init__(self, pieces: list[str], log_weights: np.ndarray, unknown: float):
         """``unknown`` is the log weight of a character that no piece spells."""
         keys = np.array([self._key(x) for x in pieces], np.uint64)
-        self.unknown = unknown
+        self.unknown, self.longest = unknown, max(map(len, pieces), default=1)
         # Two tables of slots: a piece whose first slot is taken goes to the second.
         self.tables = []
         left = np.arange(len(pieces))
@@ -80,31 +85,88 @@ class PieceLattice:
     def log_probability(self, words: list[str]) -> np.ndarray:
         """Natural log of each word's marginal probability; words are given without a marker."""
         out = np.zeros(len(words))
-        for chosen in self._batches(words):
-            out[chosen] = self._forward([START + words[i] for i in chosen])
+        short = np.array([len(x) <= 4 * BLOCK_CHARS for x in words], bool)
+        for i in np.flatnonzero(~short):
+            out[i] = self._long_word(START + words[i])
+        for at in self._batches([words[i] for i in np.flatnonzero(short)]):
+            chosen = np.flatnonzero(short)[at]
+            texts = [START + words[i] for i in chosen]
+            ahead = np.full((max(map(len, texts)) + 1, len(texts)), -np.inf)
+            ahead[0] = 0.0
+            self._forward(texts, ahead, 1)
+            out[chosen] = ahead[[len(x) for x in texts], np.arange(len(texts))]
         return out
 
-    def _forward(self, words: list[str]) -> np.ndarray:
+    def _forward(self, words: list[str], ahead: np.ndarray, first: int) -> list[tuple]:
+        """Fill ``ahead`` (position, word) from position ``first`` on; returns the arcs that were used.
+
+        An arc has its start, its length, the words that have it, their pieces and weights.
+        """
         lengths = np.array([len(x) for x in words])
         width = int(lengths.max())
         text = "".join([x.ljust(width, "\0") for x in words])
         code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         code = code.reshape(-1, width).T.astype(np.uint64)
-        ahead = np.full((width + 1, len(words)), -np.inf)
-        ahead[0] = 0.0
+        arcs = []
         for i in range(width):
             keys = np.full(len(words), _SEED)
-            for size in range(1, min(LONGEST_PIECE, width - i) + 1):
+            for size in range(1, min(self.longest, width - i) + 1):
                 keys = (keys + code[i + size - 1]) * _STEP
                 keys ^= keys >> np.uint64(31)
+                if i + size < first:
+                    continue
                 piece = self._pieces_of(keys)
                 weight = self.weights[piece]
                 if size == 1:
                     weight = np.where(np.isneginf(weight), self.unknown, weight)
                 used = np.flatnonzero((weight > -np.inf) & (i + size <= lengths))
-                ahead[i + size, used] = np.logaddexp(ahead[i + size, used],
-                                                     ahead[i, used] + weight[used])
-        return ahead[lengths, np.arange(len(words))]
+                if len(used):
+                    ahead[i + size, used] = np.logaddexp(ahead[i + size, used], ahead[i, used] + weight[used])
+                    arcs.append((i, size, used, piece[used], weight[used]))
+        return arcs
+
+    def _long_word(self, word: str) -> float:
+        """A long word's log probability, from what each block of it does to every state before it.
+
+        A state is the position where the next piece may start: one of the last ``longest``.
+        """
+        states = self.longest
+        starts = range(0, len(word), BLOCK_CHARS)
+        padded = "\0" * (states - 1) + word
+        texts = [padded[at:at + states - 1 + BLOCK_CHARS] for at in starts for _ in range(states)]
+        ahead = np.full((states + BLOCK_CHARS, len(texts)), -np.inf)
+        ahead[np.tile(np.arange(states), len(starts)), np.arange(len(texts))] = 0.0
+        self._forward(texts, ahead, states)
+        now = np.r_[np.full(states - 1, -np.inf), 0.0]
+        for k, at in enumerate(starts):
+            end = min(BLOCK_CHARS, len(word) - at)
+            step = ahead[end:end + states, k * states:(k + 1) * states]
+            now = np.logaddexp.reduce(step + now, axis=1)
+        return float(now[-1])
+
+    def expected_uses(self, words: list[str], n: np.ndarray) -> tuple[np.ndarray, float]:
+        """How often each piece is used in ``n`` copies of the words, over all spellings; the log likelihood.
+
+        The last place counts characters that no piece spells.
+        """
+        uses, likelihood = np.zeros(len(self.weights)), 0.0
+        parts = [(x[at:at + BLOCK_CHARS], c) for x, c in zip([START + w for w in words], n.tolist())
+                 for at in range(0, len(x), BLOCK_CHARS)]
+        texts, copies = [x for x, _ in parts], np.array([c for _, c in parts], float)
+        for chosen in self._batches(texts):
+            own, many = [texts[i] for i in chosen], copies[chosen]
+            lengths, at = np.array([len(x) for x in own]), np.arange(len(own))
+            ahead = np.full((lengths.max() + 1, len(own)), -np.inf)
+            behind = ahead.copy()
+            ahead[0], behind[lengths, at] = 0.0, 0.0
+            arcs = self._forward(own, ahead, 1)
+            total = ahead[lengths, at]
+            likelihood += float(total @ many)
+            for i, size, used, piece, weight in reversed(arcs):
+                after = weight + behind[i + size, used]
+                behind[i, used] = np.logaddexp(behind[i, used], after)
+                uses += np.bincount(piece, many[used] * np.exp(ahead[i, used] + after - total[used]), len(uses))
+        return uses, likelihood
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,43 +189,45 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield table()
 
 
-def _count_pieces(model: bytes):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from sentencepiece import SentencePieceProcessor
-
-        encode = SentencePieceProcessor(model_proto=model).encode
-        counts = np.zeros(SentencePieceProcessor(model_proto=model).get_piece_size(), np.int64)
-        for batch in batches:
-            words = [x.decode("utf-8", "replace") for x in batch["word"]]
-            ids = encode(words, num_threads=1)
-            n = np.repeat(batch["n"].to_numpy(), [len(x) for x in ids])
-            flat = np.fromiter((i for x in ids for i in x), np.int64, len(n))
-            counts += np.bincount(flat, n, len(counts)).astype(np.int64)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"piece": used, "n": counts[used]})
+def vocabulary_pieces(model_path: str) -> tuple[list[str], np.ndarray]:
+    """Plain pieces of a ``sentencepiece`` model with weights that fall with their rank by score."""
+    from sentencepiece import SentencePieceProcessor
 
-    return count
+    with open(model_path, "rb") as file:
+        vocabulary = SentencePieceProcessor(model_proto=file.read())
+    plain = [i for i in range(vocabulary.get_piece_size())
+             if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
+    scores = np.array([vocabulary.get_score(i) for i in plain])
+    rank = np.empty(len(plain))
+    rank[np.argsort(-scores, kind="stable")] = np.arange(1, len(plain) + 1)
+    return [vocabulary.id_to_piece(i) for i in plain], 1 / rank
 
 
-def learn_lattice(counts: DataFrame, model_path: str) -> PieceLattice:
-    """Weigh the pieces of a ``sentencepiece`` model by their use in ``counts(word, n)``.
+def learn_lattice(counts: DataFrame, model_path: str, ends: int, rounds: int = ROUNDS) -> tuple[PieceLattice, float]:
+    """A lattice whose pieces are weighted by their use in ``counts(word, n)``, and the log weight of an end.
 
-    One number per piece of the vocabulary passes through the driver.
+    One number per piece of the vocabulary passes through the driver in each round.
     """
-    from sentencepiece import SentencePieceProcessor
-
-    with open(model_path, "rb") as file:
-        model = file.read()
-    table = (map_batches(counts.where("n > 0"), _count_pieces(model), "piece long, n long")
-             .groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
-    vocabulary = SentencePieceProcessor(model_proto=model)
-    used = np.full(vocabulary.get_piece_size(), 0.5)
-    used[table["piece"]] += table["n"]
-    plain = [i for i in range(len(used))
-             if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
-    weights = np.log(used[plain] / used.sum())
-    return PieceLattice([vocabulary.id_to_piece(i) for i in plain], weights,
-                        float(np.log(0.5 / used.sum())))
+    pieces, uses = vocabulary_pieces(model_path)
+    uses = np.append(uses, uses.min())  # the last one is for characters that no piece spells
+    for k in range(rounds + 1):
+        whole = uses.sum() + ends + BASE_USE if k else uses.sum() * 1.2  # words of about five pieces at first
+        lattice = PieceLattice(pieces, np.log(uses[:-1] / whole), float(np.log(uses[-1] / whole)))
+        if k == rounds:
+            return lattice, math.log((ends + BASE_USE) / whole)
+
+        def use(batches: Iterator[pd.DataFrame], lattice: PieceLattice = lattice) -> Iterator[pd.DataFrame]:
+            found = np.zeros(len(lattice.weights))
+            for batch in batches:
+                found += lattice.expected_uses([x.decode("utf-8", "replace") for x in batch["word"]],
+                                               batch["n"].to_numpy())[0]
+            used = np.flatnonzero(found)
+            yield pd.DataFrame({"piece": used, "uses": found[used]})
+
+        table = (map_batches(counts.where("n > 0"), use, "piece long, uses double")
+                 .groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas())
+        uses = np.full(len(uses), BASE_USE)
+        uses[table["piece"]] += table["uses"]
 
 
 def score_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -180,21 +244,16 @@ def score_documents(docs: DataFrame, model_path: str) -> DataFrame:
     counts = stored(map_batches(texts.select("text", "learn"), _count_words, "word binary, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     ends = texts.where("learn").count()
-    facts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.expr("n > 0")).alias("v"),
-                       F.count_if(F.expr("n = 1")).alias("once"), F.count_if(F.expr("n = 2")).alias("twice")).first()
+    facts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.expr("n > 0")).alias("v")).first()
     total, distinct = facts["n"] + ends, facts["v"] + (ends > 0)
-    discount = (facts["once"] + 0.5) / (facts["once"] + 2 * facts["twice"] + 1)
-    below = (discount * facts["v"] + 0.5) / (total + 1)
-    lattice = learn_lattice(counts, model_path)
+    lattice, end_weight = learn_lattice(counts, model_path, ends)
 
     def value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             words, n = list(batch["word"]), batch["n"].to_numpy()
             spelt = lattice.log_probability([x.decode("utf-8", "replace") for x in words])
-            own = np.log(np.maximum(n - discount, 1e-300) / (total + 1))
-            yield pd.DataFrame({"word_key": hashes.of(words).view(np.int64), "n": n,
-                                "log_p": np.logaddexp(own, math.log(below) + spelt) / math.log(10)})
+            yield pd.DataFrame({"word_key": hashes.of(words).view(np.int64), "n": n, "log_p": spelt / math.log(10)})
 
     values = stored(map_batches(counts, value, "word_key long, n long, log_p double"), "word_values")
     known = values.orderBy(F.desc("n"), "word_key").limit(KNOWN_WORDS).toArrow()
@@ -202,7 +261,7 @@ def score_documents(docs: DataFrame, model_path: str) -> DataFrame:
     keys, ns, logs = (known[c].to_numpy() for c in ("word_key", "n", "log_p"))
     divisor = total + 0.5 * (distinct + 1)
     end_base = math.log10((ends + 0.5) / divisor)
-    end_score = math.log10((ends + 0.5) / (total + 1))
+    end_score = end_weight / math.log(10)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()

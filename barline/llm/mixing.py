@@ -169,4 +169,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     return (drawn.select("doc_id", F.col("d.source").alias("source"), "size", "source_size",
                          "target", "order", "at", draw.alias("draw"))
             .groupBy("doc_id", "source", "size", "source_size", "target", "order", "at")
-            .agg(F.array_sort(F.collect_list("draw")).alias("draws")).drop("order", "at"))
+            .agg(F.array_sort(F.collect_list("draw")).alias("draws"), F.count("*").alias("rows"))
+            # Rows without words that share an id fall on one place; each is a row again.
+            .withColumn("_row", F.explode(F.sequence(F.lit(1), F.when(F.col("size") == 0, F.col("rows")).otherwise(1))))
+            .drop("order", "at", "rows", "_row"))

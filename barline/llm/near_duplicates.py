@@ -271,9 +271,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, its smallest ``doc_id``.
 
-    All columns stay. Of rows that repeat a kept ``doc_id`` one stays.
+    All columns stay. Of rows that repeat a kept ``doc_id`` and its text one stays; rows without an id
+    can't be told apart and all stay.
     """
     kept = near_duplicates(docs, percent).where("kept").select(
         F.col("doc_id").alias("_kept_id")).distinct()
-    return (docs.join(kept, docs["doc_id"] == kept["_kept_id"]).drop("_kept_id")
-            .dropDuplicates(["doc_id"]))
+    return (docs.join(kept, docs["doc_id"] == kept["_kept_id"]).withColumn("_text_hash", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_text_hash"]).drop("_kept_id", "_text_hash")
+            .unionByName(docs.where("doc_id is null")))

@@ -19,15 +19,19 @@ from barline.llm.common import stored
 CREDENTIAL_NAMES = ("token|secret|password|passwd|pwd|passphrase|credential|api[_-]?key|"
                     "access[_-]?key|auth[_-]?key|private[_-]?key|client[_-]?secret")
 PADDING = r"=++(?![A-Za-z0-9+/_\-])"
-# A private key block; a quoted value after a credential's name; a run of 11 or more key
-# characters with a letter and a digit. '=' belongs to a run only as padding at its end, so the
-# value of ``name=value`` is a run of its own. Full stops after a run are not part of it.
+# A private key block with all its header lines; a quoted value after a credential's name; a run of 11
+# or more key characters with a letter and a digit; any other value directly after ``name=`` that isn't
+# a plain word. '=' belongs to a run only as padding at its end, so the value of ``name=value`` is a run of
+# its own. Full stops after a run are not part of it.
 CANDIDATES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]{1,20000}-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
     r"|(?<=[\x22'])(?<=(?i:" + CREDENTIAL_NAMES + r")\x22?\s{0,3}[=:]\s{0,3}[\x22'])[^\s\x22']{8,}"
-    r"|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]{0,4000}+[0-9])(?=[0-9+/_.\-]{0,4000}+[A-Za-z])"
+    r"|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]*+[0-9])(?=[0-9+/_.\-]*+[A-Za-z])"
     r"(?=[A-Za-z0-9+/_.\-]{10}(?:\.*+[A-Za-z0-9+/_\-]|" + PADDING + r"))"
-    r"(?:\.*+[A-Za-z0-9+/_\-]++)++(?:" + PADDING + r")?+")
+    r"(?:\.*+[A-Za-z0-9+/_\-]++)++(?:" + PADDING + r")?+"
+    r"|(?<=(?i:" + CREDENTIAL_NAMES + r")[=:])(?=[A-Za-z]*+[^A-Za-z\s\x22'&,;<>][^\s\x22'&,;<>])[^\s\x22'&,;<>]{8,}")
+# Noncharacters that mark where a candidate begins and ends.
+OPEN, CLOSE = "\ufdd0", "\ufdd1"
 # Published formats of widely used keys: cloud access keys, code hosts, chat, payments, signed
 # web tokens.
 KNOWN_FORMATS = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^glpat-[\w-]{20,}$"
@@ -42,20 +46,29 @@ FEATURES = ["length", "digit_share", "upper_share", "transitions", "dictionary_s
             "slashes", "after_name", "assigned", "quoted", "placeholder"]
 
 
+def _marked(text: Column) -> Column:
+    """The text in pieces: what stands before the first candidate, then each candidate with what follows it.
+
+    A candidate ends at CLOSE. One pass of the pattern finds all of them, however long the text is.
+    """
+    plain = F.translate(text, OPEN + CLOSE, "")
+    return F.split(F.regexp_replace(plain, CANDIDATES, f"{OPEN}$0{CLOSE}"), OPEN)
+
+
 def propose(docs: DataFrame) -> DataFrame:
     """``(doc_id, value, before)``: each document's distinct candidates and the text before them.
 
-    Texts without a candidate, null and empty texts give no row.
+    ``before`` goes back to the start of the previous candidate at most, and belongs to the first place of
+    a value. Texts without a candidate, null and empty texts give no row; rows that share a ``doc_id`` are
+    one document.
     """
-    value = F.regexp_extract_all("text", F.lit(CANDIDATES), F.lit(0))
-    at = lambda x: F.call_function("locate", x, F.col("text"))
-    found = F.transform(F.array_distinct(value), lambda x: F.struct(
-        x.alias("value"),
-        F.substring(F.col("text"), F.greatest(at(x) - CONTEXT_CHARS, F.lit(1)),
-                    F.least(at(x) - 1, F.lit(CONTEXT_CHARS))).alias("before")))
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .select("doc_id", F.explode(found).alias("found"))
-            .select("doc_id", "found.value", "found.before"))
+    pieces = docs.select("doc_id", _marked(F.col("text").cast("string")).alias("pieces")).where("size(pieces) > 1")
+    found = F.zip_with(F.expr("slice(pieces, 1, size(pieces) - 1)"), F.expr("slice(pieces, 2, size(pieces) - 1)"),
+                       lambda last, own: F.struct(
+                           F.substring_index(own, CLOSE, 1).alias("value"),
+                           F.right(F.replace(last, F.lit(CLOSE), F.lit("")), F.lit(CONTEXT_CHARS)).alias("before")))
+    return (pieces.select("doc_id", F.posexplode(found).alias("place", "found"))
+            .groupBy("doc_id", "found.value").agg(F.min_by("found.before", F.struct("place", "found.before")).alias("before")))
 
 
 def dictionary(findings: DataFrame, least: int = 5) -> str:
@@ -154,15 +167,27 @@ def redact_secrets(docs: DataFrame, replacement: str = "[secret]", **options) ->
 
     Every row and column stays. Texts without a secret are unchanged.
     """
-    secrets = (find_secrets(docs, **options).where("is_secret").groupBy("doc_id")
-               .agg(F.array_sort(F.collect_set("value"),
-                                 lambda x, y: F.length(y) - F.length(x)).alias("_secrets")))
-    text = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")),
-                       F.col("text"), lambda t, x: F.replace(t, x, F.lit(replacement)))
-    out = (docs.alias("d").join(secrets.withColumnRenamed("doc_id", "_id").alias("s"),
-                                F.expr("d.doc_id = s._id"), "left").drop("_id")
-           .withColumn("text", text))
+    secrets = find_secrets(docs, **options).where("is_secret").select(F.col("doc_id").alias("_id"), "value")
+    key = F.struct("_id", F.xxhash64("_text").alias("hash"), F.length("_text").alias("chars"))
+    texts = (docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+             .join(secrets.select("_id").distinct(), "_id", "left_semi").distinct())
+    pieces = texts.select(key.alias("_key"), F.posexplode(_marked(F.col("_text"))).alias("place", "piece")).select(
+        "_key", F.col("_key._id").alias("_id"), "place", F.when(F.col("place") > 0, F.substring_index("piece", CLOSE, 1)).alias("value"),
+        F.when(F.col("place") > 0, F.expr(f"substring(piece, length(substring_index(piece, '{CLOSE}', 1)) + 2)"))
+        .otherwise(F.col("piece")).alias("rest"))
+    # A secret that isn't a candidate by itself can stand elsewhere as plain text; there are few of these.
+    alone = secrets.where(F.size(_marked(F.concat(F.lit(" "), "value", F.lit(" ")))) == 1).groupBy("_id").agg(
+        F.sort_array(F.collect_set("value"), asc=False).alias("_alone"))
+    marked = secrets.withColumn("_secret", F.lit(True))
+    cleaned = F.aggregate(F.coalesce("_alone", F.array().cast("array<string>")), F.col("rest"),
+                          lambda t, x: F.replace(t, x, F.lit(replacement)))
+    part = F.concat(F.coalesce(F.when(F.col("_secret"), replacement).otherwise(F.col("value")), F.lit("")), cleaned)
+    redacted = (pieces.join(marked, ["_id", "value"], "left").join(alone, "_id", "left")
+                .groupBy("_key").agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", part.alias("part")))).getField("part"), "")
+                                     .alias("_redacted")))
+    out = docs.withColumn("_key", F.struct(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("hash"),
+                                           F.length("text").alias("chars"))).join(redacted, "_key", "left").drop("_key")
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.drop("_secrets")
+        out = out.withColumn("n_chars", F.when(F.col("_redacted").isNull(), F.col("n_chars"))
+                             .otherwise(F.length("_redacted")).cast(docs.schema["n_chars"].dataType))
+    return out.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")

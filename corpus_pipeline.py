@@ -20,8 +20,14 @@ from barline.llm.secrets import redact_secrets
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays ambiguous."""
-    judged = identify_languages(docs, learn_languages(docs))
+    """Drop documents without letters and those whose language stays ambiguous.
+
+    If no document names its language there is nothing to learn, and only those without letters go.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("lang_ambiguous")).select(
         *docs.columns)
 

@@ -5,6 +5,7 @@ All texts, links and credentials here are made up for the tests.
 
 import json
 import os
+import time
 import zlib
 
 import numpy as np
@@ -264,6 +265,34 @@ def test_secrets_before_a_full_stop(spark):
     assert sorted(found["value"]) == sorted(keys)
 
 
+def test_long_texts_and_keys_of_every_form(spark):
+    """A list of 10 MB, encrypted key blocks, late digits and unquoted passwords; all made up."""
+    rng = np.random.default_rng(11)
+    lines = "\n".join("".join(rng.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefgh+/"), 64)) for _ in range(400))
+    block = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+             + lines + "\n-----END RSA PRIVATE KEY-----")
+    late = "a" * 5000 + "1" + "b" * 9
+    texts = [f"key:\n{block}\nend", f"see {late} here", "run with password=open-the-door! now",
+             "-----BEGIN PRIVATE KEY-----\n" * 3 + "no end", "password=opensesame now"]
+    texts.append("\n".join(rng.bytes(20).hex() for _ in range(250_000)))
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["value"]) for r in secrets.propose(data.where("doc_id < 5")).collect()}
+    assert got == {(0, block), (1, late), (2, "open-the-door!")}
+    start = time.monotonic()
+    assert secrets.propose(data).where("doc_id = 5").count() == 250_000
+    assert time.monotonic() - start < 60
+    keys = [rng.bytes(20).hex() for _ in range(3000)]
+    many = spark.createDataFrame([(0, "".join(f"api_key = '{k}'\n" for k in keys), 1), (1, "see file1.version2.txt", 2), (2, None, None),
+                                  (3, 'password = "open sesame" or "opensesame!" with secret="opensesame!" twice', 3)],
+                                 "doc_id long, text string, n_chars int")
+    labelled = spark.createDataFrame([(k, "api_key = '", 1.0) for k in keys[:50]] + [("opensesame!", 'secret="', 1.0)] * 5
+                                     + [(f"file{i}.version2.txt", "see ", 0.0) for i in range(50)], "value string, before string, label double")
+    clean = {r["doc_id"]: r for r in secrets.redact_secrets(many, labelled=labelled).collect()}
+    assert clean[0]["text"] == "api_key = '[secret]'\n" * 3000 and clean[0]["n_chars"] == 21 * 3000
+    assert clean[1]["text"] == "see file1.version2.txt" and clean[2]["text"] is None
+    assert clean[3]["text"] == 'password = "open sesame" or "[secret]" with secret="[secret]" twice'
+
+
 def test_lattice_sums_all_segmentations(spark, docs, none):
     pieces = {"▁a": 0.3, "▁ab": 0.1, "b": 0.2, "bc": 0.05, "c": 0.1, "▁": 0.05, "a": 0.1}
     model = lattice.PieceLattice(list(pieces), np.log(list(pieces.values())), np.log(1e-6))
@@ -274,7 +303,39 @@ def test_lattice_sums_all_segmentations(spark, docs, none):
 
     words = ["abc", "a", "abcabc", "cab"]
     assert np.allclose(np.exp(model.log_probability(words)), [total("▁" + w) for w in words])
+    for word in ("abc" * 700, "cab" * 2000 + "x" + "b" * 3000):  # in blocks, and in one piece
+        whole = np.full((len(word) + 2, 1), -np.inf)
+        whole[0] = 0
+        model._forward(["▁" + word], whole, 1)
+        assert np.isclose(model.log_probability([word])[0], whole[-1, 0])
+    start = time.monotonic()
+    assert np.isfinite(model.log_probability(["abcb" * 25_000])).all() and time.monotonic() - start < 20
+
+    def uses(rest, p=1.0, found=()):
+        if not rest:
+            yield p, found
+        for x, q in pieces.items():
+            if rest.startswith(x):
+                yield from uses(rest[len(x):], p * q, (*found, x))
+
+    n = np.array([3, 1, 2, 5])
+    expected = dict.fromkeys(pieces, 0.0)
+    for word, copies in zip(words, n):
+        ways = list(uses("▁" + word))
+        for p, found in ways:
+            for x in found:
+                expected[x] += copies * p / sum(q for q, _ in ways)
+    got, likelihood = model.expected_uses(words, n)
+    assert np.allclose(got[:-1], list(expected.values())) and np.isclose(likelihood, model.log_probability(words) @ n)
+
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    counts = spark.createDataFrame([(w.encode(), k % 7 + 1) for k, w in enumerate(sentence(7, 300).split())], "word binary, n long")
+    known = [(r["word"].decode(), r["n"]) for r in counts.collect()]
+    fits = []
+    for rounds in range(5):
+        fitted, end = lattice.learn_lattice(counts, path, 10, rounds)
+        fits.append(float(fitted.log_probability([w for w, _ in known]) @ np.array([k for _, k in known])) + 10 * end)
+    assert fits == sorted(fits)
     scored = lattice.score_documents(docs.withColumn("learn", F.col("doc_id") != 1), path).toPandas()
     assert len(scored) == 12 and np.isfinite(scored[["score", "base_score"]]).all().all()
     assert (scored["score"] < 0).all()
