@@ -29,7 +29,7 @@ CANDIDATES = (
     r"|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]*+[0-9])(?=[0-9+/_.\-]*+[A-Za-z])"
     r"(?=[A-Za-z0-9+/_.\-]{10}(?:\.*+[A-Za-z0-9+/_\-]|" + PADDING + r"))"
     r"(?:\.*+[A-Za-z0-9+/_\-]++)++(?:" + PADDING + r")?+"
-    r"|(?<=(?i:" + CREDENTIAL_NAMES + r")[=:])(?=[A-Za-z]*+[^A-Za-z\s\x22'&,;<>][^\s\x22'&,;<>])[^\s\x22'&,;<>]{8,}")
+    r"|(?<=[=:])(?<=(?i:" + CREDENTIAL_NAMES + r")[=:])(?=[A-Za-z]*+[^A-Za-z\s\x22'&,;<>][^\s\x22'&,;<>])[^\s\x22'&,;<>]{8,}")
 # Noncharacters that mark where a candidate begins and ends.
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 # Published formats of widely used keys: cloud access keys, code hosts, chat, payments, signed
@@ -51,7 +51,8 @@ def _marked(text: Column) -> Column:
 
     A candidate ends at CLOSE. One pass of the pattern finds all of them, however long the text is.
     """
-    plain = F.translate(text, OPEN + CLOSE, "")
+    plain = F.when(F.contains(text, F.lit(OPEN)) | F.contains(text, F.lit(CLOSE)), F.translate(text, OPEN + CLOSE, "")
+                   ).otherwise(text)
     return F.split(F.regexp_replace(plain, CANDIDATES, f"{OPEN}$0{CLOSE}"), OPEN)
 
 
@@ -62,7 +63,7 @@ def propose(docs: DataFrame) -> DataFrame:
     a value. Texts without a candidate, null and empty texts give no row; rows that share a ``doc_id`` are
     one document.
     """
-    pieces = docs.select("doc_id", _marked(F.col("text").cast("string")).alias("pieces")).where("size(pieces) > 1")
+    pieces = docs.select("doc_id", _marked(F.col("text").cast("string")).alias("pieces"))
     found = F.zip_with(F.expr("slice(pieces, 1, size(pieces) - 1)"), F.expr("slice(pieces, 2, size(pieces) - 1)"),
                        lambda last, own: F.struct(
                            F.substring_index(own, CLOSE, 1).alias("value"),
