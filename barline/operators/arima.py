@@ -10,7 +10,8 @@ Estimation is a chain of linear regressions (Hannan and Rissanen's method):
 
 Each regression needs only the sums of products of its columns, which tasks add up before the
 shuffle. The last sums hold every order, so all orders are compared by AIC over the same rows, and
-the choice does not depend on the unit of the data.
+the choice does not depend on the unit of the data. Forecasts and coefficient tables then start from
+the chosen order's coefficients and maximise its likelihood, one series a task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from barline.functions.arma import fit_by_likelihood, settled
 from barline.functions.distributions import norm_cdf
 from barline.session import checkpoint_root, ship_package
 
@@ -104,15 +106,6 @@ def _plain_fit(products: np.ndarray, n: int) -> dict:
     return {"coef": out, "t": t}
 
 
-def _settled(coefs: np.ndarray) -> bool:
-    """Whether a recursion with these coefficients dies out."""
-    if not len(coefs):
-        return True
-    step = np.eye(len(coefs), k=-1)
-    step[0] = coefs
-    return bool(np.abs(np.linalg.eigvals(step)).max() < 0.999)
-
-
 MODEL = ("n_train long, p int, q int, with_intercept boolean, aic double, bic double, "
          "log_likelihood double, sigma2 double, coef array<double>, std_error array<double>, "
          "p_value array<double>, n_fits int")
@@ -139,7 +132,7 @@ def best_order(n_regressors: int, max_order: int, min_rows: int) -> Callable:
                     tried += 1
                     if left <= 1e-12 * products[-1, -1]:
                         return None
-                    if not (_settled(lagged[:p]) and _settled(-lagged[p:])):
+                    if not (settled(lagged[:p]) and settled(-lagged[p:])):
                         continue
                     likelihood = -0.5 * n * (math.log(2 * math.pi * left / n) + 1)
                     aic = 2 * (len(used) + 1) - 2 * likelihood
@@ -213,6 +206,54 @@ def order_search_by_fold(design: DataFrame, regressors: Sequence[str], train: in
     return models.select(*KEYS, "n_train", "p", "d", "q", "with_intercept", "aic", "n_fits")
 
 
+LIKELIHOOD = ("n_train double, aic double, bic double, log_likelihood double, sigma2 double, "
+              "coef array<double>, std_error array<double>, p_value array<double>, level double, "
+              "last_u array<double>, last_e array<double>")
+
+
+def by_likelihood(rows: DataFrame, models: DataFrame, max_order: int) -> tuple[DataFrame, DataFrame]:
+    """Maximise the likelihood of the models that :func:`estimate` chose, from their coefficients.
+
+    Returns the rows of series with a model, with their ``residual`` in training, and the models with
+    the last training target and the last errors and innovations, newest first. Rows without a target
+    are passed over. A task holds one series, which has one row per trading day.
+    """
+    ship_package(rows.sparkSession)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    kept = [*KEYS, "trade_date", "is_train", "target", "x"]
+    names = [c.split()[0] for c in LIKELIHOOD.split(", ")]
+
+    def fit(series: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or chosen.empty:
+            return pd.DataFrame(columns=[*kept, "residual", *names])
+        series = series.sort_values("trade_date", ignore_index=True)
+        at = np.flatnonzero(series["is_train"] & series["y"].notna() & series["x"].notna())
+        x = np.column_stack([np.ones(len(at)), np.stack(series["x"][at])])
+        start, used = chosen["coef"][0], ~np.isnan(chosen["std_error"][0].astype(float))
+        found = fit_by_likelihood(series["y"][at].to_numpy(float), x, start, used, max_order)
+        n, free = len(at), int(used.sum()) + 1
+        z = np.divide(found.coef, found.std_error, out=np.full(len(used), np.inf),
+                      where=found.std_error > 0)
+        p_value = np.where(used, 2 * (1 - norm_cdf(np.abs(z))), np.nan)
+        newest = [np.pad(v[::-1][:max_order], (0, max(0, max_order - n))) for v in (found.u, found.e)]
+        model = (n, 2 * free - 2 * found.log_likelihood,
+                 free * np.log(n) - 2 * found.log_likelihood, found.log_likelihood,
+                 found.e @ found.e / n, found.coef, found.std_error, p_value,
+                 series["target"][at[-1]], *newest)
+        residual = np.full(len(series), np.nan)
+        residual[at] = found.e
+        first = {c: [v] + [None] * (len(series) - 1) for c, v in zip(names, model)}
+        return series[kept].assign(residual=residual, **first)
+
+    schema = ", ".join(f"{c} {kinds[c]}" for c in kept) + ", residual double, " + LIKELIHOOD
+    both = (rows.select(*kept, "y").groupBy(*KEYS)
+            .cogroup(models.select(*KEYS, "coef", "std_error").groupBy(*KEYS))
+            .applyInPandas(fit, schema).checkpoint())
+    found = both.where("coef is not null").select(*KEYS, *names)
+    return (both.select(*kept, F.nanvl("residual", F.lit(None)).alias("residual")),
+            models.select(*KEYS, "p", "d", "q", "with_intercept", "n_fits").join(found, KEYS))
+
+
 def _forecast_errors(ahead: int, max_order: int):
     """Expected errors after the last training row, and the deviation of each forecast."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,25 +286,17 @@ def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int
     backwards = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
     rows = (design.withColumn("fold_id", F.lit(0))
             .withColumn("is_train", F.row_number().over(backwards) > holdout))
-    rows, models = estimate(rows, regressors, max_order, min_train)
-    now = lambda c: F.array(F.col(c), *[F.lag(c, k).over(_order()) for k in range(1, max_order)])
-    last = (rows.select("instrument_id", "fold_id", "trade_date", "is_train", "target",
-                        now("u").alias("last_u"), now("e").alias("last_e")).where("is_train")
-            .groupBy("instrument_id").agg(F.max_by(F.struct("target", "last_u", "last_e"), "trade_date")
-                                          .alias("end")).select("instrument_id", "end.*"))
-    path = (models.join(last.drop("target"), "instrument_id")
-            .select("instrument_id", "d", "sigma2", "coef", "last_u", "last_e")
+    rows, models = by_likelihood(*estimate(rows, regressors, max_order, min_train), max_order)
+    path = (models.select("instrument_id", "d", "sigma2", "coef", "last_u", "last_e")
             .mapInPandas(_forecast_errors(holdout, max_order),
                          "instrument_id long, ahead int, error double, deviation double"))
     by_segment = Window.partitionBy("instrument_id", "is_train").orderBy("trade_date")
     known = F.slice("coef", 1, len(regressors) + 1)
-    model = models.select("instrument_id", "coef", "p", "q", "with_intercept", "aic", "bic",
-                          "log_likelihood")
+    model = models.select("instrument_id", "coef", "p", "d", "q", "with_intercept", "aic", "bic",
+                          "log_likelihood", "level")
     full = (rows.join(model, "instrument_id")
-            .withColumn("residual", F.when(F.col("is_train"), F.col("y") - _dot(F.col("coef"), F.col("z"))))
             .withColumn("ahead", F.when(~F.col("is_train"), F.row_number().over(by_segment)))
             .join(path, ["instrument_id", "ahead"], "left")
-            .join(last.select("instrument_id", F.col("target").alias("level")), "instrument_id")
             .withColumn("expected", _dot(known, F.concat(F.array(F.lit(1.0)), "x")) + F.col("error"))
             .withColumn("forecast", F.when(F.col("d") == 1, F.col("level") + F.sum("expected").over(by_segment))
                         .otherwise(F.col("expected"))))

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barline.functions.arma import fit_by_likelihood
 from barline.operators import arima
 from barline.plans import arima_jobs as aj
 from conftest import data_dir
@@ -75,3 +76,36 @@ def test_baseline_job_intervals_and_coefficients(spark):
     assert (out["lower"] <= out["forecast"]).all() and (out["forecast"] <= out["upper"]).all()
     coefs = aj.coefficient_table(spark, root).toPandas()
     assert (coefs["std_error"] >= 0).all() and coefs["significant"].isin([True, False]).all()
+
+
+def _innovations(y, x, intercept, slope, ar, ma):
+    """The model's definition, row by row."""
+    u, e = y - intercept - slope * x, np.zeros(len(y))
+    for t in range(len(y)):
+        e[t] = u[t] - (ar * u[t - 1] + ma * e[t - 1] if t else 0)
+    return e
+
+
+@pytest.mark.parametrize("ar, ma", [(0.7, 0.5), (-0.4, 0.8), (0.9, -0.6)])
+def test_likelihood_reaches_that_of_a_plain_search(ar, ma):
+    rng = np.random.default_rng(8)
+    n = 500
+    x, e, u = rng.normal(size=n), rng.normal(size=n), np.zeros(n)
+    for t in range(n):
+        u[t] = e[t] + (ar * u[t - 1] + ma * e[t - 1] if t else 0)
+    y = 0.3 + 2 * x + u
+    best, step = np.array([0.3, 2.0, ar, ma]), 0.1
+    least = np.sum(_innovations(y, x, *best) ** 2)
+    while step > 1e-5:
+        tried = [best + step * d for d in np.vstack([np.eye(4), -np.eye(4)])]
+        sums = [np.sum(_innovations(y, x, *t) ** 2) if abs(t[2:]).max() < 0.999 else np.inf for t in tried]
+        if min(sums) < least:
+            best, least = tried[int(np.argmin(sums))], min(sums)
+        else:
+            step /= 2
+    columns = np.column_stack([np.ones(n), x])
+    used = np.array([True, True, True, False, True, False])
+    fit = fit_by_likelihood(y, columns, np.zeros(6), used, 2)
+    assert np.allclose(fit.e, _innovations(y, x, *fit.coef[used]), atol=1e-9)
+    assert fit.log_likelihood >= -0.5 * n * (np.log(2 * np.pi * least / n) + 1) - 1e-4
+    assert np.allclose(fit.coef[used], best, atol=0.01) and np.isnan(fit.std_error[~used]).all()
