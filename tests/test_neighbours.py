@@ -83,3 +83,27 @@ def test_adasyn_roughly_balances(spark, folder):
     originals = got[~got["is_synthetic"]].groupby("target_class").size()
     assert (sizes >= originals).all()
     assert (sizes - sizes.max()).abs().max() <= len(sizes) + max(1, int(0.25 * sizes.max()))
+
+
+def test_approximate_join_finds_nine_of_ten_neighbours(spark):
+    rng = np.random.default_rng(5)
+    n, centres = 3000, 3 * rng.normal(size=(30, 8))
+    pts = centres[rng.integers(0, 30, n)] + rng.normal(size=(n, 8))
+    pts[:500] = pts[0]  # copies, all in one bucket
+    groups = [None if i % 2 else 1 if i % 100 else 2 for i in range(n)]  # group 2 has 30 rows
+    rows = [(i, g, [float(v) for v in p]) for i, (g, p) in enumerate(zip(groups, pts))]
+    df = spark.createDataFrame(rows, "row_id long, g int, features array<double>")
+    got = knn_join(df, df, 5, ["g"], block_rows=60, hash_tables=3).toPandas()
+    assert not got.duplicated(["row_id", "neighbour_row_id"]).any()
+    found = got.groupby("row_id")["distance"].apply(sorted)
+    hits = []
+    for i in range(n):
+        same = [j for j in range(n) if groups[j] == groups[i] and j != i]
+        want = np.sort(np.sqrt(((pts[same] - pts[i]) ** 2).sum(axis=1)))[:5]
+        mine = found.get(i, [])
+        hits.append(np.mean([x <= want[-1] + 1e-9 for x in mine] + [False] * (5 - len(mine))))
+        if groups[i] == 2:
+            assert np.allclose(mine, want)  # few rows: every bucket is read
+    assert np.mean(hits) >= 0.9
+    none = df.limit(0)
+    assert knn_join(df, none, 5, hash_tables=3).count() == knn_join(none, df, 5, hash_tables=3).count() == 0
