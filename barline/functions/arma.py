@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 ROUNDS = 100
+# Rounds end when the sum of squares falls by a smaller share than this.
+TOLERANCE = 1e-8
 
 
 def settled(coefs: np.ndarray) -> bool:
@@ -36,7 +38,7 @@ def _without_ma(values: np.ndarray, ma: np.ndarray) -> np.ndarray:
     response[q] = 1.0
     for t in range(q + 1, n + q):
         response[t] = back @ response[t - q:t]
-        if np.abs(response[t - q + 1:t + 1]).max() < 1e-18:
+        if t % 64 == 0 and np.abs(response[t - q + 1:t + 1]).max() < 1e-18:
             break
     size = 1 << (2 * n - 1).bit_length()
     spectrum = np.fft.rfft(response[q:], size)
@@ -94,7 +96,7 @@ def fit_by_likelihood(y: np.ndarray, x: np.ndarray, start: np.ndarray, used: np.
                 if e_tried @ e_tried < before:
                     coef, u, e = tried, u_tried, e_tried
                     break
-        if before - e @ e <= 1e-10 * before:
+        if before - e @ e <= TOLERANCE * before:
             break
     tangent = slopes(coef, u, e)
     scale = np.maximum(np.sqrt((tangent ** 2).sum(axis=0)), 1e-300)
