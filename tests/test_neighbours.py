@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barline.operators import neighbours
 from barline.operators.neighbours import knn_join
 from barline.plans import classify_jobs as cj
 from barline.sources.tables import LABELLED_FEATURES
@@ -107,3 +108,28 @@ def test_approximate_join_finds_nine_of_ten_neighbours(spark):
     assert np.mean(hits) >= 0.9
     none = df.limit(0)
     assert knn_join(df, none, 5, hash_tables=3).count() == knn_join(none, df, 5, hash_tables=3).count() == 0
+
+
+def _made_points(n: int, missing: float) -> np.ndarray:
+    """Made-up points in which two of four features vary much; the last 400 are copies of one point."""
+    rng = np.random.default_rng(8)
+    pts = rng.normal(size=(n, 4)) * [50, 20, 1, 1]
+    pts[-400:] = pts[0]
+    pts[:, 1:][rng.random((n, 3)) < missing] = np.nan
+    return pts
+
+
+def test_exact_join_reads_only_near_cells(spark):
+    n, k = 4000, 4
+    pts = _made_points(n, 0)
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)],
+                               "row_id long, features array<double>")
+    compared = neighbours._cell_join(df, df, k, [], "row_id", "features", True, False, 200, 17)
+    # Blocks of all pairs would give k rows for each of the 20 blocks.
+    assert compared.count() < 3 * k * n
+    got = knn_join(df, df, k, block_rows=200).toPandas().sort_values(["row_id", "rank"])
+    for i, mine in got.groupby("row_id"):
+        distance = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        distance[i] = np.inf
+        assert list(mine["neighbour_row_id"]) == list(np.lexsort((np.arange(n), distance))[:k])
+    assert len(got) == k * n
