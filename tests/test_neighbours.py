@@ -133,3 +133,20 @@ def test_exact_join_reads_only_near_cells(spark):
         distance[i] = np.inf
         assert list(mine["neighbour_row_id"]) == list(np.lexsort((np.arange(n), distance))[:k])
     assert len(got) == k * n
+
+
+def test_donors_in_other_cells_are_found(spark):
+    n, k = 1500, 3
+    pts = _made_points(n, 0.1)
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)],
+                               "row_id long, features array<double>")
+    got = neighbours.knn_donors(df, df, k, block_rows=100).toPandas().sort_values("rank")
+    got = got.groupby(["row_id", "column_index"])["donor_row_id"].apply(list)
+    assert len(got) == np.isnan(pts).sum()
+    for (i, c), mine in got.items():
+        diff = pts - pts[i]
+        shared = (~np.isnan(diff)).sum(axis=1)
+        distance = np.sqrt(np.nansum(diff ** 2, axis=1) * 4 / np.maximum(shared, 1))
+        distance[(shared == 0) | np.isnan(pts[:, c]) | (np.arange(n) == i)] = np.inf
+        want = np.sort(distance)[:k]
+        assert np.allclose(distance[mine], want) and len(set(mine)) == k
