@@ -1,4 +1,4 @@
-"""Regression with ARIMA errors for every instrument, estimated from sums of cross products.
+"""Regression with ARIMA errors for every instrument, estimated one series at a time.
 
 The target follows its regressors plus an error with autoregressive and moving-average terms.
 Estimation is a chain of linear regressions (Hannan and Rissanen's method):
@@ -8,26 +8,29 @@ Estimation is a chain of linear regressions (Hannan and Rissanen's method):
 3. the errors on ten of their lags give the innovations;
 4. the target on regressors, lagged errors and lagged innovations gives all coefficients.
 
-Each regression needs only the sums of products of its columns, which tasks add up before the
-shuffle. The last sums hold every order, so all orders are compared by AIC over the same rows, and
-the choice does not depend on the unit of the data. Forecasts and coefficient tables then start from
-the chosen order's coefficients and maximise its likelihood, one series a task.
+The last regression's sums of products hold every order, so all orders are compared by AIC over the
+same rows, and the choice does not depend on the unit of the data. Forecasts and coefficient tables
+then start from the chosen order's coefficients and maximise its likelihood.
+
+A series has one row per trading day, so one task holds it whole. Rows are shuffled once, as they are:
+errors, lags and walk-forward folds, which repeat a row many times, exist only within the task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from barline.functions.arma import fit_by_likelihood, settled
 from barline.functions.distributions import norm_cdf
-from barline.session import checkpoint_root, ship_package
+from barline.operators.splits import cut_folds
+from barline.session import ship_package
 
 Z95 = 1.959963984540054
 KEYS = ["instrument_id", "fold_id"]
@@ -36,18 +39,6 @@ INNOVATION_LAGS = 10
 UNIT_ROOT_ABOVE = -2.86
 
 
-def _order() -> WindowSpec:
-    return Window.partitionBy(*KEYS).orderBy("trade_date")
-
-
-def _lags(column: str, n: int) -> Column:
-    return F.array(*[F.lag(column, k).over(_order()) for k in range(1, n + 1)])
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
-
-
 def solve(products: np.ndarray, used: Sequence[int]) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, their covariance over the error variance, and the squared error left.
 
@@ -63,36 +54,17 @@ def solve(products: np.ndarray, used: Sequence[int]) -> tuple[np.ndarray, np.nda
     return coef, inverse / np.outer(scale, scale), float(products[-1, -1] - coef @ products[used, -1])
 
 
-def from_products(rows: DataFrame, columns: Column, keys: Sequence[str], fit: Callable,
-                  schema: str) -> DataFrame:
-    """``fit(products, n)`` per group of training rows; it gives a dict of results, or None.
+def _lags(values: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` values before each row, newest first; NaN where there is none."""
+    padded = np.concatenate([np.full(n, np.nan), values])
+    return np.column_stack([padded[n - k:len(padded) - k] for k in range(1, n + 1)])
 
-    ``columns`` is an array of numbers, the target last. Rows with a null among them don't count.
-    """
-    keys = list(keys)
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    own = ", ".join(f"{k} {kinds[k]}" for k in keys)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = []
-            for key, part in batch.groupby(keys, sort=False):
-                values = np.stack(part["z"])
-                parts.append((*key, len(values), (values.T @ values).ravel()))
-            yield pd.DataFrame(parts, columns=[*keys, "n", "products"])
-
-    def finish(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.stack(parts["products"]), axis=0)
-        found = fit(total.reshape(math.isqrt(len(total)), -1), int(parts["n"].sum()))
-        names = [x.split()[0] for x in schema.split(", ")]
-        return pd.DataFrame([(*key, *[found[x] for x in names])] if found else [],
-                            columns=[*keys, *names])
-
-    ship_package(rows.sparkSession)
-    complete = (rows.select(*keys, "is_train", columns.alias("z"))
-                .where("is_train and forall(z, v -> v is not null)").drop("is_train"))
-    return (complete.mapInPandas(add_up, f"{own}, n long, products array<double>")
-            .groupBy(*keys).applyInPandas(finish, f"{own}, {schema}"))
+
+def _products(columns: Sequence[np.ndarray], is_train: np.ndarray) -> tuple[np.ndarray, int]:
+    """Cross products over the training rows without a missing value, and the number of those rows."""
+    z = np.column_stack(columns)
+    z = z[is_train & ~np.isnan(z).any(axis=1)]
+    return z.T @ z, len(z)
 
 
 def _plain_fit(products: np.ndarray, n: int) -> dict:
@@ -106,13 +78,8 @@ def _plain_fit(products: np.ndarray, n: int) -> dict:
     return {"coef": out, "t": t}
 
 
-MODEL = ("n_train long, p int, q int, with_intercept boolean, aic double, bic double, "
-         "log_likelihood double, sigma2 double, coef array<double>, std_error array<double>, "
-         "p_value array<double>, n_fits int")
-
-
 def best_order(n_regressors: int, max_order: int, min_rows: int) -> Callable:
-    """A fit for :func:`from_products` that tries every order and keeps the lowest AIC.
+    """A function of cross products and their number of rows that keeps the order with the lowest AIC.
 
     Columns are the constant, regressors, lagged errors, lagged innovations and the target.
     Orders whose recursions don't die out are passed over; ties go to the lower order.
@@ -120,160 +87,183 @@ def best_order(n_regressors: int, max_order: int, min_rows: int) -> Callable:
     def fit(products: np.ndarray, n: int) -> dict | None:
         if n < min_rows or products[-1, -1] <= 0:
             return None
-        regressors = [i for i in range(1, 1 + n_regressors) if products[i, i] > 0]
-        ar, best, tried = 1 + n_regressors, None, 0
-        for p in range(max_order + 1):
-            for q in range(max_order + 1):
-                for constant in (True, False):
-                    used = ([0] * constant + regressors + list(range(ar, ar + p))
-                            + list(range(ar + max_order, ar + max_order + q)))
-                    coef, spread, left = solve(products, used)
-                    lagged = coef[len(coef) - p - q:]
-                    tried += 1
-                    if left <= 1e-12 * products[-1, -1]:
-                        return None
-                    if not (settled(lagged[:p]) and settled(-lagged[p:])):
-                        continue
-                    likelihood = -0.5 * n * (math.log(2 * math.pi * left / n) + 1)
-                    aic = 2 * (len(used) + 1) - 2 * likelihood
-                    if best is None or aic < best[0]:
-                        best = aic, p, q, constant, used, coef, spread, left / n, likelihood
-        if best is None:
+        regressors, ar = np.diag(products)[1:1 + n_regressors] > 0, 1 + n_regressors
+        orders = [(p, q, constant) for p in range(max_order + 1) for q in range(max_order + 1)
+                  for constant in (True, False)]
+        lags = np.arange(max_order)
+        used = np.array([np.r_[constant, regressors, lags < p, lags < q] for p, q, constant in orders])
+        # All orders are solved in one call: columns that an order leaves out are 0 in its matrix.
+        scale = np.sqrt(np.diag(products)[:-1])
+        scale = np.where(scale > 0, scale, 1.0)
+        aims = products[:-1, -1] / scale
+        matrices = products[:-1, :-1] / np.outer(scale, scale) * (used[:, :, None] & used[:, None, :])
+        inverses = np.linalg.pinv(matrices, 1e-10, True)
+        coefs = inverses @ aims
+        left = products[-1, -1] - coefs @ aims
+        if (left <= 1e-12 * products[-1, -1]).any():
+            return None
+        likelihoods, free = -0.5 * n * (np.log(2 * np.pi * left / n) + 1), used.sum(axis=1) + 1
+        aics = 2 * free - 2 * likelihoods
+        for k in np.argsort(aics, kind="stable"):
+            p, q, constant = orders[k]
+            coef = coefs[k] / scale
+            if settled(coef[ar:ar + p]) and settled(-coef[ar + max_order:ar + max_order + q]):
+                break
+        else:
             return None
-        aic, p, q, constant, used, coef, spread, sigma2, likelihood = best
+        used, coef, aic, likelihood = used[k], coef[used[k]], float(aics[k]), float(likelihoods[k])
+        spread, sigma2 = (inverses[k] / np.outer(scale, scale))[np.ix_(used, used)], float(left[k]) / n
         error = np.sqrt(np.clip(np.diag(spread), 0, None) * sigma2)
         z = np.divide(coef, error, out=np.full(len(coef), np.inf), where=error > 0)
         wide = np.full((3, len(products) - 1), np.nan)
         wide[:, used] = coef, error, 2 * (1 - norm_cdf(np.abs(z)))
         return {"n_train": n, "p": p, "q": q, "with_intercept": constant, "aic": aic,
-                "bic": aic + (len(used) + 1) * (math.log(n) - 2), "log_likelihood": likelihood,
+                "bic": aic + int(free[k]) * (math.log(n) - 2), "log_likelihood": likelihood,
                 "sigma2": sigma2, "coef": np.nan_to_num(wide[0]), "std_error": wide[1],
-                "p_value": wide[2], "n_fits": tried}
+                "p_value": wide[2], "n_fits": len(orders)}
 
     return fit
 
 
-def estimate(rows: DataFrame, regressors: Sequence[str], max_order: int = 5,
-             min_rows: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Fit ``rows(instrument_id, fold_id, trade_date, target, is_train, <regressors>)``.
+class Estimate(NamedTuple):
+    """One series' model and its rows, differenced where ``d`` is 1; NaN stands for missing."""
+    d: int
+    y: np.ndarray
+    x: np.ndarray
+    z: np.ndarray
+    before: np.ndarray
+    model: dict
+
+    def one_step_forecasts(self) -> np.ndarray:
+        """Each row's target as expected from the rows before it."""
+        own = np.nan_to_num(self.z) @ self.model["coef"]
+        return own + self.before if self.d else own
+
 
-    Returns the rows with their errors ``u``, innovations ``e`` and columns ``z``, and one model per
-    group. Only rows with ``is_train`` are learned from. Null regressors count as 0. Groups with
-    fewer than ``min_rows`` complete training rows, and those without any error left, such as flat ones, get no model.
+def estimate(target: np.ndarray, x: np.ndarray, is_train: np.ndarray, max_order: int = 5,
+             min_rows: int = 100) -> Estimate | None:
+    """Fit one series, sorted by date. Only rows with ``is_train`` are learned from.
+
+    Missing regressors count as 0. A series with fewer than ``min_rows`` complete training rows, or
+    without any error left, such as a flat one, gets no model.
     """
-    checkpoint_root(rows.sparkSession)
-    one, fit = F.array(F.lit(1.0)), "coef array<double>, t array<double>"
-    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in regressors])
-    rows = (rows.select(*KEYS, "trade_date", "target", "is_train",
-                        x.cast("array<double>").alias("x"))
-            .withColumn("before", F.lag("target").over(_order()))
-            .withColumn("change", F.col("target") - F.col("before")).checkpoint())
-    unit_root = from_products(rows, F.concat(one, F.array("before"), _lags("change", max_order),
-                                             F.array("change")), KEYS, _plain_fit, fit)
-    steps = F.zip_with("x", F.lag("x").over(_order()), lambda a, b: a - b)
-    rows = (rows.join(unit_root.select(*KEYS, (F.col("t")[1] > UNIT_ROOT_ABOVE).cast("int").alias("d")),
-                      KEYS)
-            .withColumn("x", F.when(F.col("d") == 1, steps).otherwise(F.col("x")))
-            .withColumn("y", F.when(F.col("d") == 1, F.col("change")).otherwise(F.col("target")))
-            .checkpoint())
-    known = F.concat(one, "x")
-    first = from_products(rows, F.concat(known, F.array("y")), KEYS, _plain_fit, fit)
-    rows = (rows.join(first, KEYS).withColumn("u", F.col("y") - _dot(F.col("coef"), known))
-            .drop("coef", "t").withColumn("u_lags", _lags("u", INNOVATION_LAGS)).checkpoint())
-    long = from_products(rows, F.concat("u_lags", F.array("u")), KEYS, _plain_fit, fit)
-    rows = (rows.join(long, KEYS).withColumn("e", F.col("u") - _dot(F.col("coef"), F.col("u_lags")))
-            .drop("coef", "t")
-            .withColumn("z", F.concat(known, F.slice("u_lags", 1, max_order), _lags("e", max_order)))
-            .checkpoint())
-    models = from_products(rows, F.concat("z", F.array("y")), [*KEYS, "d"],
-                           best_order(len(regressors), max_order, min_rows), MODEL)
-    return rows, models.checkpoint()
+    x, before = np.where(np.isnan(x), 0.0, x), _lags(target, 1)[:, 0]
+    change, one = target - before, np.ones(len(target))
+    products, n = _products([one, before, _lags(change, max_order), change], is_train)
+    if not n:
+        return None
+    d, y = int(_plain_fit(products, n)["t"][1] > UNIT_ROOT_ABOVE), target
+    if d:
+        x, y = np.diff(x, axis=0, prepend=np.full((1, x.shape[1]), np.nan)), change
+    known = np.column_stack([one, x])
+    products, n = _products([known, y], is_train)
+    if not n:
+        return None
+    u = y - known @ _plain_fit(products, n)["coef"]
+    u_lags = _lags(u, INNOVATION_LAGS)
+    products, n = _products([u_lags, u], is_train)
+    if not n:
+        return None
+    e = u - u_lags @ _plain_fit(products, n)["coef"]
+    z = np.column_stack([known, u_lags[:, :max_order], _lags(e, max_order)])
+    model = best_order(x.shape[1], max_order, min_rows)(*_products([z, y], is_train))
+    return Estimate(d, y, x, z, before, model) if model else None
+
+
+def estimate_rows(rows: pd.DataFrame, target: str, regressors: Sequence[str], is_train: np.ndarray,
+                  max_order: int = 5, min_rows: int = 100) -> Estimate | None:
+    """:func:`estimate` on the columns of one series' rows, sorted by date."""
+    x = rows[list(regressors)].to_numpy(float, na_value=np.nan)
+    return estimate(rows[target].to_numpy(float, na_value=np.nan), x, is_train, max_order, min_rows)
+
+
+def _numbers(design: DataFrame, regressors: Sequence[str]) -> DataFrame:
+    return design.where("instrument_id is not null").select(
+        "instrument_id", "trade_date", *[F.col(c).cast("double").alias(c) for c in ["target", *regressors]])
+
+
+ORDERS = ("instrument_id long, fold_id int, n_train long, p int, d int, q int, with_intercept boolean, "
+          "aic double, n_fits int")
 
 
 def order_search_by_fold(design: DataFrame, regressors: Sequence[str], train: int = 2000,
                          validation: int = 252, test: int = 252, step: int = 252,
                          max_order: int = 5) -> DataFrame:
     """Order with the lowest AIC per instrument and walk-forward fold, on the training rows."""
-    series = Window.partitionBy("instrument_id")
-    placed = (design.withColumn("_i", F.row_number().over(series.orderBy("trade_date")) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(series)))
-    n_folds = F.floor((F.col("_n") - (train + validation + test)) / step) + 1
-    first = F.greatest(F.lit(1), F.ceil((F.col("_i") - (train - 1)) / step) + 1)
-    last = F.least(n_folds, F.floor(F.col("_i") / step) + 1)
-    rows = placed.where(n_folds >= 1).withColumn("is_train", F.lit(True)).withColumn(
-        "fold_id", F.explode(F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))))
-    _, models = estimate(rows, regressors, max_order)
-    return models.select(*KEYS, "n_train", "p", "d", "q", "with_intercept", "aic", "n_fits")
-
+    ship_package(design.sparkSession)
+    names = [c.split()[0] for c in ORDERS.split(", ")]
 
-LIKELIHOOD = ("n_train double, aic double, bic double, log_likelihood double, sigma2 double, "
-              "coef array<double>, std_error array<double>, p_value array<double>, level double, "
-              "last_u array<double>, last_e array<double>")
+    def search(series: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for fold in cut_folds(series.sort_values("trade_date"), train, validation, test, step):
+            own = fold[fold["role"] == "train"]
+            fit = estimate_rows(own, "target", regressors, np.ones(len(own), bool), max_order)
+            if fit:
+                found.append({"instrument_id": own["instrument_id"].iloc[0], "d": fit.d,
+                              "fold_id": own["fold_id"].iloc[0], **fit.model})
+        return pd.DataFrame(found, columns=names)
 
+    return _numbers(design, regressors).groupBy("instrument_id").applyInPandas(search, ORDERS)
 
-def by_likelihood(rows: DataFrame, models: DataFrame, max_order: int) -> tuple[DataFrame, DataFrame]:
-    """Maximise the likelihood of the models that :func:`estimate` chose, from their coefficients.
 
-    Returns the rows of series with a model, with their ``residual`` in training, and the models with
-    the last training target and the last errors and innovations, newest first. Rows without a target
-    are passed over. A task holds one series, which has one row per trading day.
-    """
-    ship_package(rows.sparkSession)
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    kept = [*KEYS, "trade_date", "is_train", "target", "x"]
-    names = [c.split()[0] for c in LIKELIHOOD.split(", ")]
-
-    def fit(series: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
-        if series.empty or chosen.empty:
-            return pd.DataFrame(columns=[*kept, "residual", *names])
-        series = series.sort_values("trade_date", ignore_index=True)
-        at = np.flatnonzero(series["is_train"] & series["y"].notna() & series["x"].notna())
-        x = np.column_stack([np.ones(len(at)), np.stack(series["x"][at])])
-        start, used = chosen["coef"][0], ~np.isnan(chosen["std_error"][0].astype(float))
-        found = fit_by_likelihood(series["y"][at].to_numpy(float), x, start, used, max_order)
-        n, free = len(at), int(used.sum()) + 1
-        z = np.divide(found.coef, found.std_error, out=np.full(len(used), np.inf),
-                      where=found.std_error > 0)
-        p_value = np.where(used, 2 * (1 - norm_cdf(np.abs(z))), np.nan)
-        newest = [np.pad(v[::-1][:max_order], (0, max(0, max_order - n))) for v in (found.u, found.e)]
-        model = (n, 2 * free - 2 * found.log_likelihood,
-                 free * np.log(n) - 2 * found.log_likelihood, found.log_likelihood,
-                 found.e @ found.e / n, found.coef, found.std_error, p_value,
-                 series["target"][at[-1]], *newest)
-        residual = np.full(len(series), np.nan)
-        residual[at] = found.e
-        first = {c: [v] + [None] * (len(series) - 1) for c, v in zip(names, model)}
-        return series[kept].assign(residual=residual, **first)
-
-    schema = ", ".join(f"{c} {kinds[c]}" for c in kept) + ", residual double, " + LIKELIHOOD
-    both = (rows.select(*kept, "y").groupBy(*KEYS)
-            .cogroup(models.select(*KEYS, "coef", "std_error").groupBy(*KEYS))
-            .applyInPandas(fit, schema).checkpoint())
-    found = both.where("coef is not null").select(*KEYS, *names)
-    return (both.select(*kept, F.nanvl("residual", F.lit(None)).alias("residual")),
-            models.select(*KEYS, "p", "d", "q", "with_intercept", "n_fits").join(found, KEYS))
-
-
-def _forecast_errors(ahead: int, max_order: int):
+def _errors_ahead(coef: np.ndarray, u: np.ndarray, e: np.ndarray, sigma2: float, d: int, ahead: int,
+                  max_order: int) -> tuple[np.ndarray, np.ndarray]:
     """Expected errors after the last training row, and the deviation of each forecast."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                ar, ma = row.coef[-2 * max_order:-max_order], row.coef[-max_order:]
-                u, e = list(row.last_u[::-1]), list(row.last_e[::-1])
-                weights = [0.0] * (max_order - 1) + [1.0]
-                for k in range(ahead):
-                    u.append(float(ar @ u[:-max_order - 1:-1] + ma @ e[:-max_order - 1:-1]))
-                    e.append(0.0)
-                    weights.append(float(ar @ weights[:-max_order - 1:-1])
-                                   + (ma[k] if k < max_order else 0.0))
-                spread = np.array(weights[max_order - 1:-1])
-                spread = np.cumsum(spread) if row.d else spread
-                yield pd.DataFrame({
-                    "instrument_id": row.instrument_id, "ahead": np.arange(1, ahead + 1),
-                    "error": u[max_order:], "deviation": np.sqrt(row.sigma2 * np.cumsum(spread ** 2))})
-
-    return run
+    ar, ma = coef[-2 * max_order:-max_order], coef[-max_order:]
+    u, e = list(u[-max_order:]), list(e[-max_order:])
+    weights = [0.0] * (max_order - 1) + [1.0]
+    for k in range(ahead):
+        u.append(float(ar @ u[:-max_order - 1:-1] + ma @ e[:-max_order - 1:-1]))
+        e.append(0.0)
+        weights.append(float(ar @ weights[:-max_order - 1:-1]) + (ma[k] if k < max_order else 0.0))
+    spread = np.array(weights[max_order - 1:-1])
+    spread = np.cumsum(spread) if d else spread
+    return np.array(u[max_order:]), np.sqrt(sigma2 * np.cumsum(spread ** 2))
+
+
+FITTED = ("instrument_id long, trade_date date, segment string, actual double, fitted double, "
+          "residual double, forecast double, lower double, upper double, p int, d int, q int, "
+          "with_intercept boolean, aic double, bic double, log_likelihood double")
+# On the first row of a series only.
+PARAMETERS = "n_train double, sigma2 double, coef array<double>, std_error array<double>, p_value array<double>"
+
+
+def _fit_series(series: pd.DataFrame, regressors: Sequence[str], holdout: int, max_order: int,
+                min_train: int) -> pd.DataFrame | None:
+    """Rows of :data:`FITTED` and :data:`PARAMETERS` for one instrument, or None without a model.
+
+    The likelihood is maximised from the coefficients of :func:`estimate`. Rows without a target are
+    passed over.
+    """
+    series = series.sort_values("trade_date", ignore_index=True)
+    size = len(series)
+    is_train = np.arange(size) < size - holdout
+    start = estimate_rows(series, "target", regressors, is_train, max_order, min_train)
+    if start is None:
+        return None
+    at = np.flatnonzero(is_train & ~np.isnan(start.y) & ~np.isnan(start.x).any(axis=1))
+    known = np.column_stack([np.ones(size), start.x])
+    used = ~np.isnan(start.model["std_error"])
+    fit = fit_by_likelihood(start.y[at], known[at], start.model["coef"], used, max_order)
+    n, free = len(at), int(used.sum()) + 1
+    z = np.divide(fit.coef, fit.std_error, out=np.full(len(used), np.inf), where=fit.std_error > 0)
+    sigma2 = fit.e @ fit.e / n
+    target = series["target"].to_numpy(float)
+    residual, forecast, margin = np.full((3, size), np.nan)
+    residual[at] = fit.e
+    error, deviation = _errors_ahead(fit.coef, fit.u, fit.e, sigma2, start.d, holdout, max_order)
+    expected = known[size - holdout:] @ fit.coef[:known.shape[1]] + error
+    forecast[size - holdout:] = target[at[-1]] + np.cumsum(expected) if start.d else expected
+    margin[size - holdout:] = Z95 * deviation
+    first = {"n_train": n, "sigma2": sigma2, "coef": fit.coef, "std_error": fit.std_error,
+             "p_value": np.where(used, 2 * (1 - norm_cdf(np.abs(z))), np.nan)}
+    return pd.DataFrame({
+        "instrument_id": series["instrument_id"], "trade_date": series["trade_date"],
+        "segment": np.where(is_train, "train", "test"), "actual": target, "fitted": target - residual,
+        "residual": residual, "forecast": forecast, "lower": forecast - margin, "upper": forecast + margin,
+        **{c: start.model[c] for c in ("p", "q", "with_intercept")}, "d": start.d,
+        "aic": 2 * free - 2 * fit.log_likelihood, "bic": free * np.log(n) - 2 * fit.log_likelihood,
+        "log_likelihood": fit.log_likelihood, **{c: [v] + [None] * (size - 1) for c, v in first.items()}})
 
 
 def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int = 252,
@@ -282,32 +272,21 @@ def fit_and_forecast(design: DataFrame, regressors: Sequence[str], holdout: int
 
     Returns rows (fitted value and residual in training, forecast and 95% interval after it) and
     the coefficient table. Instruments with fewer than ``min_train`` training rows are left out.
+    Both results come from the same fits, which are made anew for each one that is read.
     """
-    backwards = Window.partitionBy("instrument_id").orderBy(F.desc("trade_date"))
-    rows = (design.withColumn("fold_id", F.lit(0))
-            .withColumn("is_train", F.row_number().over(backwards) > holdout))
-    rows, models = by_likelihood(*estimate(rows, regressors, max_order, min_train), max_order)
-    path = (models.select("instrument_id", "d", "sigma2", "coef", "last_u", "last_e")
-            .mapInPandas(_forecast_errors(holdout, max_order),
-                         "instrument_id long, ahead int, error double, deviation double"))
-    by_segment = Window.partitionBy("instrument_id", "is_train").orderBy("trade_date")
-    known = F.slice("coef", 1, len(regressors) + 1)
-    model = models.select("instrument_id", "coef", "p", "d", "q", "with_intercept", "aic", "bic",
-                          "log_likelihood", "level")
-    full = (rows.join(model, "instrument_id")
-            .withColumn("ahead", F.when(~F.col("is_train"), F.row_number().over(by_segment)))
-            .join(path, ["instrument_id", "ahead"], "left")
-            .withColumn("expected", _dot(known, F.concat(F.array(F.lit(1.0)), "x")) + F.col("error"))
-            .withColumn("forecast", F.when(F.col("d") == 1, F.col("level") + F.sum("expected").over(by_segment))
-                        .otherwise(F.col("expected"))))
-    margin = Z95 * F.col("deviation")
-    table = full.select(
-        "instrument_id", "trade_date", F.when(F.col("is_train"), "train").otherwise("test").alias("segment"),
-        F.col("target").alias("actual"), (F.col("target") - F.col("residual")).alias("fitted"),
-        "residual", F.when(~F.col("is_train"), F.col("forecast")).alias("forecast"),
-        (F.col("forecast") - margin).alias("lower"), (F.col("forecast") + margin).alias("upper"),
-        "p", "d", "q", "with_intercept", "aic", "bic", "log_likelihood")
-    return table, coefficients(models, regressors, max_order)
+    ship_package(design.sparkSession)
+    schema = f"{FITTED}, {PARAMETERS}"
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def fit(series: pd.DataFrame) -> pd.DataFrame:
+        found = _fit_series(series, regressors, holdout, max_order, min_train)
+        return pd.DataFrame(columns=names) if found is None else found[names]
+
+    both = _numbers(design, regressors).groupBy("instrument_id").applyInPandas(fit, schema)
+    numbers = {"actual", "fitted", "residual", "forecast", "lower", "upper"}
+    table = both.select(*[F.nanvl(c, F.lit(None)).alias(c) if c in numbers else c
+                          for c in [x.split()[0] for x in FITTED.split(", ")]])
+    return table, coefficients(both.where("coef is not null"), regressors, max_order)
 
 
 def coefficients(models: DataFrame, regressors: Sequence[str], max_order: int = 5) -> DataFrame:

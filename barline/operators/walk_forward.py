@@ -12,7 +12,7 @@ instrument's training rows may lie after another one's test rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barline.operators import arima, ledger, macro
 from barline.operators.joins import small_side
+from barline.operators.splits import cut_folds
 from barline.session import ship_package
 
 FX_PAIRS, GROWTHS = ("EURUSD", "USDCHF"), ("GDP", "CPI")
@@ -29,7 +30,7 @@ LOOKBACK, UNITS = 60, 96
 # Steps of gradient descent after which the window model may stop; 0 leaves the mean return.
 STEPS = [0, *(int(1.6 ** k) for k in range(2, 21))]
 KEYS = ["instrument_id", "fold_id"]
-FORECASTS = "instrument_id long, fold_id int, trade_date date, role string, forecast double, steps int"
+FORECASTS = "instrument_id long, fold_id int, trade_date date, role string, forecast double, actual double, steps int"
 
 
 def market_context(dates: DataFrame, fx: DataFrame, releases: DataFrame) -> DataFrame:
@@ -54,19 +55,39 @@ def market_context(dates: DataFrame, fx: DataFrame, releases: DataFrame) -> Data
     return known.where("asked").select(F.col("day").alias("trade_date"), *CONTEXT)
 
 
-def linear_forecasts(rows: DataFrame, inputs: Sequence[str] = CONTEXT) -> DataFrame:
+def _by_fold(rows: DataFrame, inputs: Sequence[str], forecast: Callable, cut: bool) -> DataFrame:
+    """``forecast(fold)`` for every fold, whose rows are sorted by date; it returns ``FORECASTS``."""
+    ship_package(rows.sparkSession)
+    names = [x.split()[0] for x in FORECASTS.split(", ")]
+
+    def one(fold: pd.DataFrame) -> pd.DataFrame:
+        return forecast(fold.sort_values("trade_date", ignore_index=True))[names]
+
+    def every(series: pd.DataFrame) -> pd.DataFrame:
+        found = [one(fold) for fold in cut_folds(series.sort_values("trade_date"))]
+        return pd.concat(found) if found else pd.DataFrame(columns=names)
+
+    values = ["trade_date", "log_return", *inputs]
+    if cut:
+        return rows.select("instrument_id", *values).groupBy("instrument_id").applyInPandas(every, FORECASTS)
+    return rows.select(*KEYS, "role", *values).groupBy(*KEYS).applyInPandas(one, FORECASTS)
+
+
+def linear_forecasts(rows: DataFrame, inputs: Sequence[str] = CONTEXT, cut: bool = False) -> DataFrame:
     """One-step forecasts of all test rows; 0 where a fold's training rows allow no model.
 
     ``rows`` has ``instrument_id``, ``fold_id``, ``trade_date``, ``role``, ``log_return`` and the inputs.
+    With ``cut`` it has each day once, without fold and role, and is cut into folds here.
     """
-    fitted, models = arima.estimate(rows.select(
-        *KEYS, "trade_date", F.col("log_return").alias("target"), (F.col("role") == "train").alias("is_train"), *inputs), inputs)
-    terms = F.zip_with("z", "coef", lambda a, b: F.coalesce(a, F.lit(0.0)) * b)
-    step = F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)
-    found = fitted.where("not is_train").join(models.select(*KEYS, "coef"), KEYS).select(
-        *KEYS, "trade_date", (step + F.when(F.col("d") == 1, F.col("before")).otherwise(0.0)).alias("forecast"))
-    return (rows.where("role = 'test'").select(*KEYS, "trade_date").join(found, [*KEYS, "trade_date"], "left")
-            .fillna(0.0, ["forecast"]))
+    inputs = list(inputs)
+
+    def run(fold: pd.DataFrame) -> pd.DataFrame:
+        fit = arima.estimate_rows(fold, "log_return", inputs, (fold["role"] == "train").to_numpy())
+        forecast = fit.one_step_forecasts() if fit else np.zeros(len(fold))
+        return fold.assign(forecast=np.where(np.isnan(forecast), 0.0, forecast), actual=fold["log_return"],
+                           steps=0)[fold["role"] == "test"]
+
+    return _by_fold(rows, inputs, run, cut).drop("role", "steps")
 
 
 def fit_window_model(windows: np.ndarray, context: np.ndarray, returns: np.ndarray, role: np.ndarray
@@ -96,27 +117,26 @@ def fit_window_model(windows: np.ndarray, context: np.ndarray, returns: np.ndarr
     return tried[best] * spread + mean, STEPS[best]
 
 
-def window_forecasts(rows: DataFrame, inputs: Sequence[str] = CONTEXT) -> DataFrame:
-    """Forecasts of all validation and test rows (``FORECASTS``), a model per instrument and fold."""
-    ship_package(rows.sparkSession)
+def window_forecasts(rows: DataFrame, inputs: Sequence[str] = CONTEXT, cut: bool = False) -> DataFrame:
+    """Forecasts of all validation and test rows (``FORECASTS``), a model per instrument and fold.
+
+    ``rows`` and ``cut`` are those of :func:`linear_forecasts`.
+    """
     inputs = list(inputs)
 
-    def run(key: tuple, fold: pd.DataFrame) -> pd.DataFrame:
-        fold = fold.sort_values("trade_date", ignore_index=True)
+    def run(fold: pd.DataFrame) -> pd.DataFrame:
         returns = fold["log_return"].fillna(0.0).to_numpy(float)
         windows = np.lib.stride_tricks.sliding_window_view(np.r_[np.zeros(LOOKBACK), returns], LOOKBACK)[:-1]
         role = fold["role"].to_numpy(object).copy()
         role[:LOOKBACK][role[:LOOKBACK] == "train"] = "start"  # their windows aren't full
         forecast, steps = fit_window_model(windows, fold[inputs].to_numpy(float), returns, role)
-        return fold.assign(forecast=forecast, steps=steps).loc[
-            fold["role"] != "train", [x.split()[0] for x in FORECASTS.split(", ")]]
+        return fold.assign(forecast=forecast, actual=fold["log_return"], steps=steps)[fold["role"] != "train"]
 
-    return (rows.select(*KEYS, "trade_date", "role", "log_return", *inputs).groupBy(*KEYS).applyInPandas(run, FORECASTS))
+    return _by_fold(rows, inputs, run, cut)
 
 
-def prediction_ledger(forecasts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Forecasts ``(instrument_id, fold_id, trade_date, model, forecast)`` traded by their sign, after costs."""
-    actual = rows.where("role = 'test'").select(*KEYS, "trade_date", F.col("log_return").alias("actual"))
-    traded = ledger.strategy_returns(forecasts.join(actual, [*KEYS, "trade_date"]).withColumnRenamed("trade_date", "target_date"))
+def prediction_ledger(forecasts: DataFrame) -> DataFrame:
+    """Forecasts ``(instrument_id, fold_id, trade_date, model, forecast, actual)`` traded by their sign, after costs."""
+    traded = ledger.strategy_returns(forecasts.withColumnRenamed("trade_date", "target_date"))
     return traded.select("instrument_id", "model", "fold_id", F.col("target_date").alias("trade_date"), "actual", "forecast",
                          "position", "turnover", "gross_return", "transaction_cost", "net_return")

@@ -28,16 +28,14 @@ def write_backtest(spark: SparkSession, root: str, place: str) -> DataFrame:
     window = walk_forward.window_forecasts(rows).checkpoint()
     both = walk_forward.linear_forecasts(rows).withColumn("model", F.lit("linear")).unionByName(
         window.where("role = 'test'").drop("role", "steps").withColumn("model", F.lit("window")))
-    found = walk_forward.prediction_ledger(both, rows)
+    found = walk_forward.prediction_ledger(both)
     found.write.parquet(f"{place}/ledger")
     found = spark.read.schema(found.schema).parquet(f"{place}/ledger")
 
     scores = lambda df, *keys: df.groupBy(*keys).agg(
         F.count("*").alias("n"), *ledger.accuracy_aggs(), F.avg(F.col("actual") - F.col("forecast")).alias("mean_error"))
     scores(found, "fold_id", "model").write.parquet(f"{place}/metrics")
-    validation = window.where("role = 'validation'").join(
-        rows.select(*walk_forward.KEYS, "trade_date", F.col("log_return").alias("actual")), [*walk_forward.KEYS, "trade_date"])
-    scores(validation, *walk_forward.KEYS, "steps").write.parquet(f"{place}/validation_scores")
+    scores(window.where("role = 'validation'"), *walk_forward.KEYS, "steps").write.parquet(f"{place}/validation_scores")
     curve = ledger.equity_curve(found.withColumnRenamed("trade_date", "target_date"))
     ledger.strategy_summary(curve).write.parquet(f"{place}/summary")
     return found

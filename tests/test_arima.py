@@ -109,3 +109,10 @@ def test_likelihood_reaches_that_of_a_plain_search(ar, ma):
     assert np.allclose(fit.e, _innovations(y, x, *fit.coef[used]), atol=1e-9)
     assert fit.log_likelihood >= -0.5 * n * (np.log(2 * np.pi * least / n) + 1) - 1e-4
     assert np.allclose(fit.coef[used], best, atol=0.01) and np.isnan(fit.std_error[~used]).all()
+
+
+def test_order_search_shuffles_each_row_once(spark, capsys):
+    design = _planted(spark)
+    arima.order_search_by_fold(design, ["a", "b"], 1000, 100, 100, 200).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "explode" not in plan
