@@ -23,10 +23,10 @@ def write_backtest(spark: SparkSession, root: str, place: str) -> DataFrame:
     returns = add_log_return(series(spark, root, [])).select("instrument_id", "trade_date", "close", "log_return").checkpoint()
     splits.walk_forward_folds(returns).write.parquet(f"{place}/folds")
     context = walk_forward.market_context(returns, read_table(spark, root, "fx_rates"), read_table(spark, root, "macro_releases"))
-    rows = (splits.assign_folds(returns).drop("row_index").join(returns.drop("close"), ["instrument_id", "trade_date"])
-            .join(small_side(context), "trade_date").checkpoint())
-    window = walk_forward.window_forecasts(rows).checkpoint()
-    both = walk_forward.linear_forecasts(rows).withColumn("model", F.lit("linear")).unionByName(
+    # Each day once: the models cut their folds within a task.
+    rows = returns.where("instrument_id is not null").join(small_side(context), "trade_date")
+    window = walk_forward.window_forecasts(rows, cut=True).checkpoint()
+    both = walk_forward.linear_forecasts(rows, cut=True).withColumn("model", F.lit("linear")).unionByName(
         window.where("role = 'test'").drop("role", "steps").withColumn("model", F.lit("window")))
     found = walk_forward.prediction_ledger(both)
     found.write.parquet(f"{place}/ledger")

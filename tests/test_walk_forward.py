@@ -3,10 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barline.operators import walk_forward
+from barline.operators import splits, walk_forward
 from barline.plans import backtest_jobs, split_jobs
 from conftest import data_dir
 
@@ -83,3 +84,21 @@ def test_ledger_of_the_given_series(spark, tmp_path):
     assert written["folds"] == written["validation_scores"] == len(folds)
     assert written["metrics"] == 2 * folds["fold_id"].nunique()
     assert written["summary"] == 2 * 8 * folds["instrument_id"].nunique()
+
+
+def test_folds_cut_in_tasks_equal_folds_of_repeated_rows(spark, capsys):
+    """Made-up returns of two instruments with two folds and of a short one with none."""
+    days = spark.range(2800).select(
+        F.explode(F.array(*[F.lit(k).cast("long") for k in (1, 2, 3)])).alias("instrument_id"),
+        F.expr("date_add(date'2010-01-01', cast(id as int))").alias("trade_date"), "id").where("instrument_id < 3 or id < 2000")
+    daily = days.select("instrument_id", "trade_date", (F.sin(F.col("id") * F.col("id") + F.col("instrument_id")) / 100).alias("log_return"),
+                        *[F.cos(F.col("id") * (k + 2)).alias(c) for k, c in enumerate(walk_forward.CONTEXT)]).checkpoint()
+    repeated = splits.assign_folds(daily).join(daily, ["instrument_id", "trade_date"])
+    for model in (walk_forward.linear_forecasts, walk_forward.window_forecasts):
+        once = model(daily, cut=True)
+        once.explain()
+        assert "explode" not in capsys.readouterr().out
+        got, want = (df.toPandas().sort_values(["instrument_id", "fold_id", "trade_date"], ignore_index=True)
+                     for df in (once, model(repeated)))
+        assert got.groupby(["instrument_id", "fold_id"]).ngroups == 4
+        pd.testing.assert_frame_equal(got, want)
