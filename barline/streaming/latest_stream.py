@@ -20,6 +20,9 @@ from barline.operators.bars import latest_versions
 from barline.sources.tables import BARS_SCHEMA
 
 STREAM_COLUMNS = ["bar_id", "instrument_id", "trade_date", "close", "revision", "received_at"]
+# Deliveries in one batch. Each batch opens, updates and stores the whole state, which costs seconds
+# however few rows it brings, so many small files go into one.
+BATCH_BYTES = 2 ** 30
 
 
 def _write_changes(target: str):
@@ -31,13 +34,15 @@ def _write_changes(target: str):
 
 
 def start_latest_bar_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            files_per_trigger: int = 1, available_now: bool = True):
+                            files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream over the Parquet delivery files matched by ``source``.
 
-    With ``available_now`` the query processes everything present and then stops.
+    A batch takes up to ``BATCH_BYTES`` of files, or ``files_per_trigger`` files where given. With
+    ``available_now`` the query processes everything present and then stops.
     """
-    stream = (spark.readStream.schema(BARS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    limit = (("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None
+             else ("maxFilesPerTrigger", files_per_trigger))
+    stream = spark.readStream.schema(BARS_SCHEMA).option(*limit).parquet(source)
     rest = [c for c in STREAM_COLUMNS if c != "bar_id"]
     newest = stream.groupBy("bar_id").agg(
         F.max_by(F.struct(*rest), F.struct("revision", "received_at")).alias("v"))

@@ -100,3 +100,13 @@ def test_stream_restart_from_checkpoint(spark):
     pd.testing.assert_frame_equal(_as_sorted(got, cols), _as_sorted(_expected(spark, ROWS), cols))
     batches = sorted(os.listdir(os.path.join(target, "changes")))
     assert len(batches) == len(set(batches)) >= 2
+
+
+def test_small_delivery_files_share_a_batch(spark, tmp_path):
+    for i, row in enumerate(ROWS):
+        _deliveries(spark, [row]).coalesce(1).write.parquet(f"{tmp_path}/bars/part{i}")
+    target = str(tmp_path / "table")
+    latest_stream.start_latest_bar_stream(spark, f"{tmp_path}/bars/*", target, str(tmp_path / "ckpt")).awaitTermination()
+    assert len([x for x in os.listdir(f"{target}/changes") if x.startswith("batch_id=")]) == 1
+    got, cols = latest_stream.read_latest(spark, target).toPandas(), latest_stream.STREAM_COLUMNS
+    pd.testing.assert_frame_equal(_as_sorted(got, cols), _as_sorted(_expected(spark, ROWS), cols))
