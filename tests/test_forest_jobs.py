@@ -34,3 +34,21 @@ def test_leaderboard_ties_and_lift(spark):
     got = fj.leaderboard(df).collect()[0]
     assert (got.best, got.worst) == ("class_weights", "random_undersample")
     assert got.lift_pct == pytest.approx(25.0)
+
+
+def test_forest_is_never_gathered_and_loads_as_it_was_saved(spark, split, tmp_path, monkeypatch):
+    def gathered(*args, **kwargs):
+        raise AssertionError("trees were grown in the driver's memory")
+
+    monkeypatch.setattr("pyspark.ml.classification.RandomForestClassificationModel.load", gathered)
+    train, test = split
+    model = forest.fit_forest(forest.balanced_weights(train), n_trees=10, seed=7, weight_col="weight")
+    assert model.parts == [3, 3, 2, 2] and model.nodes.select("tree").distinct().count() == 10
+    # Every tree separates its drawn rows as far as their ranges of values do.
+    assert model.depth() > 8
+    model.save(f"file://{tmp_path}/forest")
+    loaded = forest.Forest.load(spark, f"file://{tmp_path}/forest", len(model.parts))
+    table = lambda f: f.nodes.toPandas().sort_values(["tree", "node"], ignore_index=True).drop(columns="weights")
+    pd.testing.assert_frame_equal(table(model), table(loaded))
+    scores = lambda f: forest.predict(f, test).toPandas().sort_values("row_id", ignore_index=True)
+    pd.testing.assert_frame_equal(scores(model), scores(loaded))
