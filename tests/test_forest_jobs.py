@@ -52,3 +52,5 @@ def test_forest_is_never_gathered_and_loads_as_it_was_saved(spark, split, tmp_pa
     pd.testing.assert_frame_equal(table(model), table(loaded))
     scores = lambda f: forest.predict(f, test).toPandas().sort_values("row_id", ignore_index=True)
     pd.testing.assert_frame_equal(scores(model), scores(loaded))
+    # One of five classes has at least a fifth of the votes.
+    assert scores(model)["probability"].min() > 0.199
