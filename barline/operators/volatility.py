@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barline.functions.distributions import chi2_sf, t_ppf
 from barline.functions.garch import fit_garch_t
+from barline.operators.bars import by_series
 from barline.operators.joins import small_side
 from barline.operators.returns import KEY, TIME, ordered
 from barline.operators.scan import AffineTerm, affine_scan
@@ -39,7 +40,7 @@ def fit_parameters(returns: DataFrame) -> DataFrame:
         return pd.DataFrame([{"instrument_id": key[0], "fitted_until": rows["trade_date"].iloc[-1], **found}]
                             if found else [], columns=columns)
 
-    return (returns.where("log_return is not null").select("instrument_id", "trade_date", "log_return")
+    return (by_series(returns.where("log_return is not null").select("instrument_id", "trade_date", "log_return"))
             .groupBy("instrument_id").applyInPandas(fit, PARAMETERS))
 
 
@@ -85,7 +86,8 @@ def value_at_risk(forecasts: DataFrame, returns: DataFrame, levels: tuple = (0.9
 
     @F.pandas_udf("array<double>")
     def quantiles(nu: pd.Series) -> pd.Series:
-        known = {x: [float(t_ppf(level, x)) for level in levels] for x in nu.dropna().unique()}
+        each = nu.dropna().unique().astype(float)
+        known = dict(zip(each, np.column_stack([t_ppf(np.full(len(each), level), each) for level in levels]).tolist()))
         return nu.map(lambda x: known.get(x))
 
     shapes = forecasts.select("instrument_id", "nu").distinct().withColumn("_q", quantiles("nu"))

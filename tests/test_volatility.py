@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from barline.functions.garch import fit_garch_t, log_likelihood
+from barline.functions.timeseries import t_loglik
 from barline.operators import volatility
 from barline.plans import volatility_jobs
 from barline.plans.common import series
@@ -89,6 +90,15 @@ def test_forecasts_of_the_given_series(spark, folder):
     assert "long" in seen
 
 
+def test_likelihood_of_extreme_variances():
+    e = np.tile([1e-3, 2.0, 30.0], 40)
+    for size in (1e-120, 1.0, 1e120):  # products of eight of them leave the range of doubles
+        s2 = size * np.linspace(1, 2, len(e))
+        c = math.lgamma(3) - math.lgamma(2.5) - 0.5 * math.log(math.pi * 3)
+        want = np.sum(c - 0.5 * np.log(s2) - 3 * np.log1p(e ** 2 / (3 * s2)))
+        assert t_loglik(e, s2, 5.0) == pytest.approx(want, rel=1e-12)
+
+
 def test_value_at_risk(spark):
     rows = [(1, "2020-01-02", -0.02, 5.0, 0.01), (1, "2020-01-03", 0.03, 5.0, 0.01), (1, "2020-01-06", None, 5.0, 0.01),
             (2, "2020-01-02", 0.01, None, None)]
@@ -109,6 +119,8 @@ def test_stored_results_of_the_given_series(spark, tmp_path):
     assert volatility_jobs.value_at_risk(spark, root).select("level").distinct().count() == 2
     forecasts = volatility_jobs.forecast_and_store(spark, root, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/diagnostics").select("test").distinct().count() == 3
+    fits = volatility.fit_parameters(spark.read.parquet(f"{tmp_path}/returns"))
+    assert "REPARTITION_BY_NUM" in fits._jdf.queryExecution().toString()  # tasks aren't merged by size
     stored = spark.read.parquet(f"{tmp_path}/parameters")
     later = volatility.filter_variance(spark.read.parquet(f"{tmp_path}/returns"), stored)
     both = forecasts.join(later, ["instrument_id", "trade_date"])
