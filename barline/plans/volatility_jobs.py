@@ -50,7 +50,7 @@ def volatility_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def value_at_risk(spark: SparkSession, root: str) -> DataFrame:
     """Daily value at risk at 95% and 99% of every instrument's last 252 rows, with its breaches."""
     place = run_path(spark, "volatility")
-    forecasts = forecast_and_store(spark, root, place)
+    forecasts = _written(forecast_and_store(spark, root, place), f"{place}/forecasts")
     returns = spark.read.parquet(f"{place}/returns").where("is_test")
     risk = _written(volatility.value_at_risk(forecasts, returns), f"{place}/value_at_risk")
     volatility.breach_rates(risk).write.parquet(f"{place}/breach_rates")

@@ -126,3 +126,9 @@ def test_stored_results_of_the_given_series(spark, tmp_path):
     both = forecasts.join(later, ["instrument_id", "trade_date"])
     assert both.count() == forecasts.where("omega is not null").count()
     assert both.where("abs(variance - forecast_variance) > 1e-15").count() == 0
+
+
+def test_value_at_risk_reads_stored_forecasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(volatility_jobs, "run_path", lambda spark, name: f"{tmp_path}/{name}")
+    risk = volatility_jobs.value_at_risk(spark, data_dir("sf0.001"))
+    assert risk.count() == 2 * spark.read.parquet(f"{tmp_path}/volatility/forecasts").count() > 0
