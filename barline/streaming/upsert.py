upsert_bar_batches: write several commits in one pass over the deliveries

Symptom: A first load of upsert_bar_batches reads the whole bars table once for every commit, though each commit keeps only its own year.
Evidence: Over 0.09 GB of bars (2.6 million rows) the job read 57.0 million rows; its commits ran one scan, one shuffle and one record write each.
Fix: Number the deliveries by commit, merge and write up to 8 commits in one job, and record them together. Each commit keeps its own folder and record, so restarts work as before; a stop can now lose the work of up to 8 commits instead of one.
Effect: at 1 GB of input CPU 854 -> 736 s, shuffle 4.15 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 4.48 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3302 -> 3176 s, shuffle 24.93 -> 26.32 GB, spill 0.00 -> 0.00 GB, read 104.65 -> 27.49 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 904 -> 728 s, shuffle 4.18 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 17.58 -> 4.54 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -7,13 +7,14 @@ and idempotent, so batches may be merged one at a time or several in one commit
 
 Layout under ``target``:
 
-* ``data/<name>/`` - folders of merged rows. A folder is written once and never changed.
+* ``data/<name>/commit=<n>/`` - folders of merged rows. A folder is written once and never changed.
 * ``commits/`` - one record per commit: its last day and the folders that make up the table.
 
-A commit writes a folder of its own rows only, so a day costs as much as its deliveries. Readers
-take the newest version over all folders of the last record. After ``MERGE_FOLDERS`` folders the
-next commit merges them into one. A run that stops before its record leaves a folder that no
-record names, and the next run starts from the record before.
+A commit writes a folder of its own rows only, so a day costs as much as its deliveries. One pass
+over the deliveries writes the folders of up to ``COMMITS_PER_PASS`` commits, as any pass has to look
+at all of them. Readers take the newest version over all folders of the last record. Once the table
+has ``MERGE_FOLDERS`` folders, the first commit of the next pass merges them into one. A run that stops
+before its records leaves folders that no record names, and the next run starts from the record before.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ TARGET_COLUMNS = ["bar_id", "instrument_id", "trade_date", "open", "high", "low"
                   "volume", "revision", "received_at"]
 # Folders that make up the table before a commit merges them.
 MERGE_FOLDERS = 16
+# Commits that one pass writes. A task sorts its rows of the whole pass, so a longer pass needs more memory.
+COMMITS_PER_PASS = 8
 
 
 def _last_commit(spark: SparkSession, target: str) -> tuple[dt.date | None, list[str]]:
@@ -46,16 +49,20 @@ def last_committed(spark: SparkSession, target: str) -> dt.date | None:
     return _last_commit(spark, target)[0]
 
 
-def _commit(spark: SparkSession, target: str, day: dt.date, folders: list[str]) -> None:
-    record = spark.createDataFrame([(day, folders)], "last_batch date, folders array<string>")
-    record.coalesce(1).write.mode("append").json(f"{target}/commits")
+def _commit(spark: SparkSession, target: str, commits: list[tuple[dt.date, list[str]]]) -> None:
+    """Add a record for each commit: its last day, and the folders of the table from then on."""
+    records = spark.createDataFrame(commits, "last_batch date, folders array<string>")
+    records.coalesce(1).write.mode("append").json(f"{target}/commits")
 
 
-def _newest(bars: DataFrame) -> DataFrame:
-    """One row per ``bar_id``, also where a correction names another instrument or date."""
+def _newest(bars: DataFrame, *within: str) -> DataFrame:
+    """One row per ``bar_id``, also where a correction names another instrument or date.
+
+    With ``within``, one for each value of those columns.
+    """
     rest = [c for c in TARGET_COLUMNS if c != "bar_id"]
     newest = F.max_by(F.struct(*rest), F.struct("revision", "received_at")).alias("v")
-    return bars.groupBy("bar_id").agg(newest).select("bar_id", "v.*")
+    return bars.groupBy(*within, "bar_id").agg(newest).select(*within, "bar_id", "v.*")
 
 
 def _read(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
@@ -78,22 +85,27 @@ def upsert_bar_batches(spark: SparkSession, bars: DataFrame, target: str,
         bars = bars.where(F.col("received_at") >= F.lit(done + dt.timedelta(days=1)).cast("timestamp"))
     found = bars.select(F.to_date("received_at").alias("day")).where("day is not null").distinct()
     days = sorted(r["day"] for r in found.collect())
-    for n, at in enumerate(range(0, len(days), days_per_commit)):
-        if n == stop_after_commits:
-            break
-        last = days[min(at + days_per_commit, len(days)) - 1]
-        end = F.lit(last + dt.timedelta(days=1)).cast("timestamp")
-        batch = bars.where(F.col("received_at") < end)
+    lasts = [days[min(at + days_per_commit, len(days)) - 1]
+             for at in range(0, len(days), days_per_commit)][:stop_after_commits]
+    for at in range(0, len(lasts), COMMITS_PER_PASS):
+        ends = lasts[at:at + COMMITS_PER_PASS]
+        wanted = F.col("received_at") < F.lit(ends[-1] + dt.timedelta(days=1)).cast("timestamp")
         if at:
-            batch = batch.where(F.col("received_at") >= F.lit(days[at]).cast("timestamp"))
+            wanted &= F.col("received_at") >= F.lit(lasts[at - 1] + dt.timedelta(days=1)).cast("timestamp")
         elif done is None:
-            batch = bars.where((F.col("received_at") < end) | F.col("received_at").isNull())
+            wanted |= F.col("received_at").isNull()
+        # The commit of a delivery: how many commits of this pass end before its day.
+        earlier = F.array(*[F.lit(day) for day in ends[:-1]]).cast("array<date>")
+        number = F.size(F.filter(earlier, lambda day: day < F.to_date("received_at")))
+        rows = bars.where(wanted).withColumn("commit", number)
         if len(folders) >= MERGE_FOLDERS:
-            batch, folders = batch.unionByName(_read(spark, target, folders)), []
+            rows = rows.unionByName(_read(spark, target, folders).withColumn("commit", F.lit(0)))
+            folders = []
         name = uuid.uuid4().hex
-        _newest(batch).write.parquet(f"{target}/data/{name}")
-        folders = [*folders, name]
-        _commit(spark, target, last, folders)
+        _newest(rows, "commit").write.partitionBy("commit").parquet(f"{target}/data/{name}")
+        written = [f"{name}/commit={n}" for n in range(len(ends))]
+        _commit(spark, target, [(day, folders + written[:n + 1]) for n, day in enumerate(ends)])
+        folders = folders + written
     return read_target(spark, target)
 
 

@@ -4,6 +4,8 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from barline.operators.bars import latest_versions
 from barline.sources.tables import BARS_SCHEMA
@@ -52,6 +54,7 @@ def test_upsert_resumes_without_loss_or_double_apply(spark):
 
 def test_upsert_moves_a_bar_whose_trade_date_is_corrected(spark, monkeypatch):
     monkeypatch.setattr(upsert, "MERGE_FOLDERS", 2)
+    monkeypatch.setattr(upsert, "COMMITS_PER_PASS", 2)
     rows = [*ROWS, (101, 10.6, 2, 40, 50), (102, 11.5, 2, 41, 70)]
     target = tempfile.mkdtemp(prefix="upsert-test-")
     got = upsert.upsert_bar_batches(spark, _deliveries(spark, rows), target,
@@ -61,6 +64,27 @@ def test_upsert_moves_a_bar_whose_trade_date_is_corrected(spark, monkeypatch):
     assert got["trade_date"][102] == dt.date(2020, 1, 6) + dt.timedelta(days=70)
 
 
+@pytest.mark.parametrize("per_pass,passes", [(8, 1), (4, 2)])
+def test_upsert_writes_many_commits_in_one_pass(spark, monkeypatch, per_pass, passes):
+    monkeypatch.setattr(upsert, "COMMITS_PER_PASS", per_pass)
+    target = tempfile.mkdtemp(prefix="upsert-test-")
+    # Made up for the test: a delivery without a time of arrival belongs to the first batch.
+    schema = StructType([StructField(f.name, f.dataType) for f in BARS_SCHEMA])
+    undated = spark.createDataFrame([{"bar_id": 301, "instrument_id": 3, "revision": 0},
+                                     {"bar_id": 102, "instrument_id": 1, "revision": 0}], schema)
+    bars = _deliveries(spark, ROWS).unionByName(undated)
+    upsert.upsert_bar_batches(spark, bars, target, days_per_commit=1)
+    records = spark.read.json(f"{target}/commits").orderBy("last_batch").collect()
+    assert len(records) == 6
+    assert len({x.split("/")[0] for x in records[-1]["folders"]}) == passes
+    # Every record names the table as it was after its day.
+    for record in records:
+        got = upsert._newest(upsert._read(spark, target, record["folders"])).toPandas()
+        until = F.to_date("received_at") <= F.lit(record["last_batch"]).cast("date")
+        want = latest_versions(bars.where(until | F.col("received_at").isNull()), colocate=False).toPandas()
+        pd.testing.assert_frame_equal(_as_sorted(got, upsert.TARGET_COLUMNS), _as_sorted(want, upsert.TARGET_COLUMNS))
+
+
 def test_upsert_survives_a_stop_between_data_and_record(spark, monkeypatch):
     target = tempfile.mkdtemp(prefix="upsert-test-")
     bars = _deliveries(spark, ROWS)
