kernel_density: skip returns too far away to count, and compute each series once

Symptom: kernel_density spends most of its time in Python, and its Spark plan builds the cleaned return series three times.
Evidence: Over 0.09 GB of bars the job took 391 Python and 176 JVM CPU seconds a GB. It compared every return with each of the 1,000 grid points, although most kernels are far below the last bit of the sum, and joined statistics of the same rows twice.
Fix: Each grid point now takes only the returns that can change its sum in double precision. An instrument's statistics and density come from one grouped call, without joins or partial grids; a series has one return a trading day at most.
Effect: at 1 GB of input CPU 889 -> 247 s, shuffle 0.98 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 722 -> 369 MB; at 6 GB of input CPU 4111 -> 837 s, shuffle 5.89 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 722 -> 403 MB; with hot keys, at 1 GB of input CPU 834 -> 266 s, shuffle 0.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 88 -> 17 s, peak JVM execution memory of a task 2048 -> 738 MB.

@@ -69,16 +69,39 @@ def return_histogram(returns: DataFrame, bins: int = 70, col: str = "log_return"
                / (F.col("_n") * F.col("_w"))).alias("density"))
 
 
-def _kde_partial(points: int):
+def _kernel_sums(r: np.ndarray, h: float, x: np.ndarray, block_rows: int) -> np.ndarray:
+    """Sum of ``exp(-((x - r)/h)^2 / 2)`` over all returns, at every point of the grid ``x``.
+
+    Kernels fall so fast that at most points nearly all returns are too far away to count. Left out are
+    those whose kernels together are below the last bit of the nearest return's, so the sum is the same.
+    """
+    r = np.sort(r)
+    after = np.searchsorted(r, x).clip(1, len(r) - 1)
+    nearest = np.minimum(np.abs(x - r[after - 1]), np.abs(x - r[after]))
+    reach = np.sqrt(nearest ** 2 + 2 * h * h * np.log(len(r) * 2.0 ** 54))
+    first, last = np.searchsorted(r, x - reach), np.searchsorted(r, x + reach, side="right")
+    total = np.zeros(len(x))
+    for i in range(0, len(x), 16):  # neighbouring points need nearly the same returns
+        near = slice(i, i + 16)
+        end = last[near].max()
+        for start in range(first[near].min(), end, block_rows):
+            z = (x[near, None] - r[start:min(start + block_rows, end)]) / h
+            total[near] += np.exp(-0.5 * z * z).sum(axis=1)
+    return total
+
+
+def _density(points: int, block_rows: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf["_r"].to_numpy("float64")
-        lo, hi, h = float(pdf["_lo"].iloc[0]), float(pdf["_hi"].iloc[0]), float(pdf["_h"].iloc[0])
+        n, lo, hi = len(r), r.min(), r.max()
+        h = r.std(ddof=1) * n ** -0.2 if n > 1 and lo != hi else 0.0
+        if h == 0:
+            return pd.DataFrame({"instrument_id": [], "point": [], "x": [], "density": []})
         span = hi - lo
         x = np.linspace(lo - span / 2, hi + span / 2, points)
-        z = (x[:, None] - r[None, :]) / h
-        total = np.exp(-0.5 * z * z).sum(axis=1)
+        density = _kernel_sums(r, h, x, block_rows) / (n * h * math.sqrt(2 * math.pi))
         return pd.DataFrame({"instrument_id": pdf["instrument_id"].iloc[0],
-                             "point": np.arange(points, dtype="int32"), "x": x, "_sum": total})
+                             "point": np.arange(points, dtype="int32"), "x": x, "density": density})
     return fn
 
 
@@ -86,30 +109,15 @@ def kernel_density(returns: DataFrame, points: int = 1000, block_rows: int = 204
                    col: str = "log_return") -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, bandwidth ``s * n^(-1/5)``.
 
-    Returns are cut into blocks of ``block_rows``; each block adds its kernel sums on the
-    grid, and Spark sums the partial grids per instrument, so no task holds a whole series.
+    One task call takes an instrument's returns, of which there is one a trading day at most, and
+    compares up to ``block_rows`` of them at a time with the grid. Instruments with fewer than two
+    returns, or with equal ones only, are absent.
     """
     ship_package(returns.sparkSession)
-    r = returns.where(F.col(col).isNotNull()).select("instrument_id", "trade_date",
-                                                     F.col(col).alias("_r"))
-    stats = r.groupBy("instrument_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_r").alias("_s"),
-        F.min("_r").alias("_lo"), F.max("_r").alias("_hi"))
-    stats = (stats.where((F.col("_n") >= 2) & (F.col("_s") > 0))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)))
-    blocks = (r.withColumn("_blk", F.floor((F.row_number().over(ordered()) - 1) / block_rows))
-              .join(stats, "instrument_id"))
-    schema = T.StructType([T.StructField("instrument_id", T.LongType()),
-                           T.StructField("point", T.IntegerType()),
-                           T.StructField("x", T.DoubleType()),
-                           T.StructField("_sum", T.DoubleType())])
-    partial = (blocks.select("instrument_id", "_blk", "_r", "_lo", "_hi", "_h")
-               .groupBy("instrument_id", "_blk").applyInPandas(_kde_partial(points), schema))
-    dens = partial.groupBy("instrument_id", "point").agg(F.first("x").alias("x"),
-                                                         F.sum("_sum").alias("_sum"))
-    norm = F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)
-    return (dens.join(stats.select("instrument_id", "_n", "_h"), "instrument_id")
-            .select("instrument_id", "point", "x", (F.col("_sum") / norm).alias("density")))
+    r = (returns.where(F.col(col).isNotNull() & F.col("instrument_id").isNotNull())
+         .select("instrument_id", F.col(col).alias("_r")))
+    return r.groupBy("instrument_id").applyInPandas(
+        _density(points, block_rows), "instrument_id long, point int, x double, density double")
 
 
 def boxplot_outliers(returns: DataFrame, whisker: float = 1.5,

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from barline.operators import profile
 from barline.plans import profile_jobs as pj
 from barline.plans.common import LATEST_BARS_CTE
 from conftest import check_against_sql, data_dir, duck
@@ -66,3 +67,32 @@ def test_describe_returns_approx_within_rank_error(spark, folder):
             hi = np.searchsorted(v, value + eps, "right")
             assert hi > lo, "not an actual return"
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_kernel_density_of_odd_series(spark):
+    # Made-up returns: far outliers, two values only, and series that have no density.
+    rng = np.random.default_rng(5)
+    series = {1: [*rng.standard_t(3, 5000) / 100, 2.0, -1.5], 2: [0.01, 0.02], 3: [0.01] * 3, 4: [0.01],
+              5: [None, 0.01], 6: [0.01, float("nan"), 0.02], None: [0.01, 0.02]}
+    rows = [(k, None if v is None else float(v)) for k, values in series.items() for v in values]
+    returns = spark.createDataFrame(rows, "instrument_id long, log_return double")
+    got = profile.kernel_density(returns, points=200, block_rows=700)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    got = got.toPandas().sort_values(["instrument_id", "point"])
+    assert got["instrument_id"].unique().tolist() == [1, 2, 6]
+    assert got.loc[got["instrument_id"] == 6, ["x", "density"]].isna().all(axis=None)
+    for k in (1, 2):
+        r, part = np.array(series[k]), got[got["instrument_id"] == k]
+        span, h = np.ptp(r), r.std(ddof=1) * len(r) ** -0.2
+        x = np.linspace(r.min() - span / 2, r.max() + span / 2, 200)
+        want = np.exp(-0.5 * ((x[:, None] - r) / h) ** 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
+        np.testing.assert_allclose(part["x"], x, rtol=1e-12)
+        np.testing.assert_allclose(part["density"], want, rtol=1e-9, atol=1e-300)
+
+
+def test_kernel_sums_leave_out_far_returns(monkeypatch):
+    r, x = np.linspace(-1, 1, 4000), np.linspace(-2, 2, 1000)
+    seen, exp = [], np.exp
+    monkeypatch.setattr(profile.np, "exp", lambda z: seen.append(z.size) or exp(z))
+    profile._kernel_sums(r, 0.01, x, 2048)
+    assert sum(seen) < 0.15 * len(r) * len(x)
