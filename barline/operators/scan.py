macd: one streaming scan for all three averages, with a single shuffle

Symptom: macd shuffles several times as many bytes as it reads, and passes every row through Python four times.
Evidence: Over 0.09 GB of bars the job wrote 234 MB and read 331 MB of shuffle data. The scan cut series into blocks and joined their start values back, which dealt the rows anew, and the signal line needed a second scan of the same kind.
Fix: The scan now streams over the rows in the order the window leaves them and carries each series' last value along, so blocks and joins are gone. The signal is averaged in the same scan as the line. ewma_close, rsi_14, garch_variance_filter, volatility_forecasts and value_at_risk use the same scan.
Effect: at 1 GB of input CPU 887 -> 287 s, shuffle 2.32 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 4030 -> 959 s, shuffle 13.90 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 58 -> 18 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 844 -> 298 s, shuffle 2.30 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 1242 -> 738 MB.

@@ -1,42 +1,42 @@
 """Ordered affine scans ``y[t] = a[t] * y[t-1] + b[t]`` per key, for any series length.
 
 Exponential averages, Wilder averages and the GARCH variance recursion are all of this form,
-which no window frame can express and whose closed form overflows. The scan runs in blocks of
-``block_rows`` consecutive rows so that no task ever holds a whole series:
-
-1. each ``(key, block)`` is reduced to the affine map it applies, ``y -> A*y + B``;
-2. the maps of one key are chained in block order to give each block its incoming value
-   (one small row per block);
-3. each block is rescanned from its incoming value.
-
-Steps 1 and 3 group by ``(key, block)`` on data already hashed by key, so they need no
-exchange; the carry table holds one row per block and is joined back.
+which no window frame can express and whose closed form overflows. A window numbers the rows of
+each key, which also leaves every task its keys one after another in time order. The scan then
+streams over them in batches and carries the last value along, so no task ever holds a whole
+series, and the data needs no exchange but the window's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barline.operators.bars import nan_to_null
 from barline.session import ship_package
 
-DEFAULT_BLOCK_ROWS = 2048
-
 
 @dataclass(frozen=True)
 class AffineTerm:
-    """One recurrence: ``out[t] = a[t] * out[t-1] + b[t]``, starting from ``init``."""
+    """One recurrence: ``out[t] = a[t] * out[t-1] + b[t]``, starting from ``init``.
+
+    With ``spread``, ``b`` weighs the difference of two terms before this one:
+    ``out[t] = a[t] * out[t-1] + b[t] * (x[t] - y[t])``.
+    """
 
     out: str
     a: str
     b: str
     init: float = 0.0
+    spread: tuple[str, str] | None = None
 
 
 def _scan_block(a: np.ndarray, b: np.ndarray, y0: float) -> np.ndarray:
@@ -51,82 +51,44 @@ def _scan_block(a: np.ndarray, b: np.ndarray, y0: float) -> np.ndarray:
     return y
 
 
-def _block_maps(terms: Sequence[AffineTerm], group_cols: Sequence[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        row = {c: [pdf[c].iloc[0]] for c in group_cols}
-        for t in terms:
-            a = pdf[t.a].to_numpy("float64")
-            b = pdf[t.b].to_numpy("float64")
-            row[f"_A_{t.out}"] = [float(np.prod(a))]
-            row[f"_B_{t.out}"] = [float(_scan_block(a, b, 0.0)[-1])]
-        return pd.DataFrame(row)
-    return fn
-
-
-def _chain_carries(terms: Sequence[AffineTerm], keys: Sequence[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_block").reset_index(drop=True)
-        out = {c: pdf[c].to_numpy() for c in keys}
-        out["_block"] = pdf["_block"].to_numpy()
-        for t in terms:
-            carry = np.empty(len(pdf), dtype="float64")
-            y = float(t.init)
-            for i in range(len(pdf)):
-                carry[i] = y
-                y = pdf[f"_A_{t.out}"].iloc[i] * y + pdf[f"_B_{t.out}"].iloc[i]
-            out[f"_C_{t.out}"] = carry
-        return pd.DataFrame(out)
-    return fn
-
-
-def _rescan(terms: Sequence[AffineTerm]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos").reset_index(drop=True)
-        for t in terms:
-            a = pdf[t.a].to_numpy("float64")
-            b = pdf[t.b].to_numpy("float64")
-            pdf[t.out] = _scan_block(a, b, pdf[f"_C_{t.out}"].iloc[0])
-        return pdf
-    return fn
-
-
-def affine_scan(df: DataFrame, keys: Sequence[str], time: str, terms: Sequence[AffineTerm],
-                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Append one column per term holding the scanned value on every row.
+def _scan_batches(terms: Sequence[AffineTerm], kept: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[str, float] = {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            first = batch["_pos"].to_numpy() == 1
+            # Each series by itself, so that a missing value can't reach the next one.
+            series = [*pairwise([0, *(np.flatnonzero(first[1:]) + 1), len(first)])]
+            found: dict[str, np.ndarray] = {}
+            for t in terms:
+                a, b = (batch[c].to_numpy(zero_copy_only=False) for c in (t.a, t.b))
+                if t.spread:
+                    b = b * (found[t.spread[0]] - found[t.spread[1]])
+                found[t.out] = np.concatenate([
+                    _scan_block(a[start:end], b[start:end], t.init if first[start] else last[t.out])
+                    for start, end in series])
+                last[t.out] = found[t.out][-1]
+            values = [pa.array(y, from_pandas=True) for y in found.values()]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *values], names=[*kept, *found])
+    return run
+
+
+def affine_scan(df: DataFrame, keys: Sequence[str], time: str, terms: Sequence[AffineTerm]) -> DataFrame:
+    """Put one column per term, with the scanned value on every row, in place of the coefficients.
 
     ``a`` and ``b`` must be non-null doubles; encode "hold the last value" as ``a=1, b=0``
-    and "restart at x" as ``a=0, b=x``.
+    and "restart at x" as ``a=0, b=x``. Values are null where a key is null. NaN becomes null.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(time)
-    staged = (df.withColumn("_pos", F.row_number().over(w) - 1)
-              .withColumn("_block", F.floor(F.col("_pos") / block_rows).cast("long")))
-    key_fields = [staged.schema[k] for k in keys]
-    group_cols = keys + ["_block"]
-
-    map_fields = list(key_fields) + [T.StructField("_block", T.LongType())]
-    for t in terms:
-        map_fields += [T.StructField(f"_A_{t.out}", T.DoubleType()),
-                       T.StructField(f"_B_{t.out}", T.DoubleType())]
-    needed = group_cols + ["_pos"] + sorted({c for t in terms for c in (t.a, t.b)})
-    maps = (staged.select(*needed).groupBy(*group_cols)
-            .applyInPandas(_block_maps(terms, group_cols), T.StructType(map_fields)))
-
-    carry_fields = list(key_fields) + [T.StructField("_block", T.LongType())]
-    carry_fields += [T.StructField(f"_C_{t.out}", T.DoubleType()) for t in terms]
-    carries = maps.groupBy(*keys).applyInPandas(_chain_carries(terms, keys),
-                                                T.StructType(carry_fields))
-
-    joined = staged.join(carries, group_cols, "left")
-    out_fields = list(joined.schema.fields) + [T.StructField(t.out, T.DoubleType())
-                                               for t in terms]
-    scanned = joined.groupBy(*group_cols).applyInPandas(_rescan(terms),
-                                                        T.StructType(out_fields))
-    drop = ["_pos", "_block"] + [f"_C_{t.out}" for t in terms]
-    return scanned.drop(*drop)
+    ship_package(df.sparkSession)
+    coefficients = {c for t in terms for c in (t.a, t.b)}
+    kept = [f for f in df.schema.fields if f.name not in coefficients]
+    clean = df.withColumns({f.name: nan_to_null(f.name) for f in kept if isinstance(f.dataType, T.DoubleType)})
+    numbered = clean.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(time)))
+    fields = [T.StructField(f.name, f.dataType) for f in kept] + [T.StructField(t.out, T.DoubleType()) for t in terms]
+    scanned = numbered.mapInArrow(_scan_batches(terms, [f.name for f in kept]), T.StructType(fields))
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return scanned.withColumns({t.out: F.when(has_key, F.col(t.out)) for t in terms})
 
 
 def ewma_terms(x: str, out: str, alpha: float, keys: Sequence[str], time: str,
@@ -159,7 +121,7 @@ def ewma_terms(x: str, out: str, alpha: float, keys: Sequence[str], time: str,
 
 
 def ewma(df: DataFrame, specs: Sequence[tuple[str, str, float, int]],
-         keys: Sequence[str], time: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+         keys: Sequence[str], time: str) -> DataFrame:
     """Exponential averages of several columns in one scan.
 
     ``specs`` holds ``(input, output, alpha, min_periods)``; an output is null until its
@@ -170,10 +132,10 @@ def ewma(df: DataFrame, specs: Sequence[tuple[str, str, float, int]],
     for x, out, alpha, _ in specs:
         staged, term = ewma_terms(x, out, alpha, keys, time, staged)
         terms.append(term)
-    scanned = affine_scan(staged, keys, time, terms, block_rows)
+    scanned = affine_scan(staged, keys, time, terms)
     for x, out, _, min_periods in specs:
         seen = F.col(f"_n_{out}")
         scanned = scanned.withColumn(
             out, F.when((seen >= max(min_periods, 1)), F.col(out)))
-        scanned = scanned.drop(f"_a_{out}", f"_b_{out}", f"_n_{out}")
+        scanned = scanned.drop(f"_n_{out}")
     return scanned

@@ -2,7 +2,7 @@
 
 Fitting and forecasting are apart: :func:`fit_parameters` gives one row per instrument, which is worth
 storing, and :func:`filter_variance` joins such rows to any returns of the same instruments, also to
-days that came later. The filter is a linear recursion and runs as a blocked scan.
+days that came later. The filter is a linear recursion and runs as an affine scan.
 """
 
 from __future__ import annotations

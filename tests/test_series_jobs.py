@@ -1,5 +1,9 @@
+import datetime as dt
+
+import numpy as np
 import pytest
 
+from barline.operators import indicators
 from barline.plans import series_jobs as sj
 from conftest import check_against_sql, data_dir
 
@@ -24,3 +28,40 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, folder, job, sql, keys):
     check_against_sql(spark, job, sql, data_dir(folder), keys, rtol=1e-6, atol=1e-8)
+
+
+def _prices(spark):
+    """Made-up closes: series of several lengths, one with a NaN amid its rows, and rows without instrument."""
+    rng = np.random.default_rng(3)
+    rows = [(k, dt.date(2020, 1, 1) + dt.timedelta(days=i), float(x))
+            for k, n in ((1, 40), (2, 1), (3, 25), (None, 5), (4, 30)) for i, x in enumerate(rng.uniform(90, 110, n))]
+    rows[50] = (*rows[50][:2], float("nan"))
+    return spark.createDataFrame(rows, "instrument_id long, trade_date date, close double")
+
+
+def test_macd_over_small_batches(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    prices = _prices(spark)
+    try:
+        spark.conf.set(size, 7)
+        got = indicators.macd(prices).toPandas().sort_values(["instrument_id", "trade_date"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(got) == 101
+    columns = ["macd_line", "macd_signal", "macd_hist"]
+    assert got.loc[got["instrument_id"].isna(), columns].isna().all(axis=None)
+    for k, rows in prices.where("instrument_id is not null").toPandas().groupby("instrument_id"):
+        want, fast, slow, signal = [], None, None, None
+        for x in rows["close"]:
+            fast = x if fast is None else fast + 2 / 13 * (x - fast)
+            slow = x if slow is None else slow + 2 / 27 * (x - slow)
+            signal = fast - slow if signal is None else signal + 0.2 * (fast - slow - signal)
+            want.append((fast - slow, signal, fast - slow - signal))
+        np.testing.assert_allclose(got.loc[got["instrument_id"] == k, columns], want, rtol=1e-9, atol=1e-12)
+
+
+def test_macd_shuffles_once(spark):
+    plan = indicators.macd(_prices(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
